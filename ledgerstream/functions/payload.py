@@ -30,8 +30,9 @@ def parse_object(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def is_object(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("OBJECT<"), F.lit(False))
+def is_object(text: Column, doc: Column) -> Column:
+    """The text parsed as JSON and is an object: valid JSON starting with '{' is one."""
+    return doc.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
 
 
 def field(doc: Column, name: str) -> Column:

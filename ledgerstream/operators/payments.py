@@ -56,7 +56,7 @@ def parsed_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFra
     event_time = P.field(doc, "event_time")
     typed = base.select(
         "topic", "partition_id", "offset", "key", "value", "timestamp", "_utf8",
-        P.is_object(doc).alias("_is_object"),
+        P.is_object(P.utf8_text(F.col("value")), doc).alias("_is_object"),
         P.kind(merchant).alias("_m_kind"),
         P.as_text(merchant).alias("_merchant"),
         P.kind(amount).alias("_a_kind"),
@@ -91,19 +91,28 @@ def parsed_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFra
     )
 
 
+def keep_valid(parsed: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of ``parsed_records`` that are valid, with ``columns``.
+
+    Selection is a zero-or-one-row ``explode`` rather than a ``filter``: the
+    optimizer would push a filter below the parsing projection and evaluate
+    the JSON parse once per field the predicate tests.
+    """
+    kept = F.when(F.col("reject_reason").isNull(), F.array(F.struct(*[F.col(c) for c in columns])))
+    return parsed.select(F.explode(kept).alias("_row")).select("_row.*")
+
+
+DECODED_COLUMNS = ["partition_id", "offset", "txn_id", "merchant_id", "account_id", "amount", "currency", "event_time"]
+
+
 def txn_decode(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFrame:
     """Typed transactions, one per valid record; nothing is deduplicated.
 
     ``merchant_id`` is kept exactly as sent, ``amount`` is rounded half away
     from zero to cents, ``event_time`` drops any fraction of a second.
     """
-    return (
-        parsed_records(log, topic)
-        .filter(F.col("reject_reason").isNull())
-        .select(
-            F.col("partition_id").cast("int"), "offset", "txn_id", "merchant_id", "account_id",
-            "amount", "currency", "event_time",
-        )
+    return keep_valid(parsed_records(log, topic), DECODED_COLUMNS).withColumn(
+        "partition_id", F.col("partition_id").cast("int")
     )
 
 
@@ -116,11 +125,12 @@ def valid_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFram
 
 def rejected_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFrame:
     """Quarantine rows: the raw record and why it was rejected."""
-    return (
-        parsed_records(log, topic)
-        .filter(F.col("reject_reason").isNotNull())
-        .select("topic", "partition_id", "offset", "key", "value", "timestamp", "reject_reason")
+    parsed = parsed_records(log, topic)
+    kept = F.when(
+        F.col("reject_reason").isNotNull(),
+        F.array(F.struct("topic", "partition_id", "offset", "key", "value", "timestamp", "reject_reason")),
     )
+    return parsed.select(F.explode(kept).alias("_row")).select("_row.*")
 
 
 def txn_encode(txns: DataFrame) -> DataFrame:

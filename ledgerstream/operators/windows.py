@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.functions.scan import running_max
-from ledgerstream.operators.payments import PAYMENT_TOPIC, parsed_records
+from ledgerstream.operators.payments import PAYMENT_TOPIC, keep_valid, parsed_records
 
 WINDOW_SECONDS = 15
 LATENESS_SECONDS = 30
@@ -137,7 +137,9 @@ def flag_late_records(
         ),
         lateness, poll_size,
     ).select("partition_id", "batch_no", "prev_watermark")
-    valid = poll_batches(parsed.filter(F.col("reject_reason").isNull()), poll_size)
+    valid = poll_batches(
+        keep_valid(parsed, ["partition_id", "offset", "value", "merchant_id", "amount", "event_time"]), poll_size
+    )
     return (
         assign_window(valid, size)
         .join(marks, ["partition_id", "batch_no"], "left")

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstream.functions.timeutil import seconds
 from ledgerstream.operators import dashboard
 from ledgerstream.operators.aggregates import agg_upsert
-from ledgerstream.operators.payments import PAYMENT_TOPIC, parsed_records
+from ledgerstream.operators.payments import PAYMENT_TOPIC, keep_valid, parsed_records, rejected_records
 from ledgerstream.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, assign_window
 from ledgerstream.sources.topics import topic_resume
 from ledgerstream.streaming.store import BatchStore
@@ -43,7 +43,9 @@ def process_batch(
     records = topic_resume(batch, offsets, topic) if offsets is not None else batch.filter(F.col("topic") == topic)
     parsed = parsed_records(records, topic).persist()
     prior = store.read("watermarks")
-    valid = assign_window(parsed.filter(F.col("reject_reason").isNull()), size)
+    valid = assign_window(
+        keep_valid(parsed, ["partition_id", "offset", "value", "merchant_id", "amount", "event_time"]), size
+    )
     if prior is not None:
         # one row per log partition
         marks = F.broadcast(prior.groupBy("partition_id").agg(F.max("max_event_time").alias("_prev_max")))
@@ -65,9 +67,7 @@ def process_batch(
         "partition_id", "offset", "event_time", F.col("value").cast("string").alias("payload"),
         F.current_timestamp().alias("inserted_at"),
     ))
-    store.write(batch_id, "rejects", parsed.filter(F.col("reject_reason").isNotNull()).select(
-        "topic", "partition_id", "offset", "key", "value", "timestamp", "reject_reason"
-    ))
+    store.write(batch_id, "rejects", rejected_records(records, topic))
     store.commit(batch_id)
     parsed.unpersist()
 
