@@ -182,3 +182,17 @@ RECENT_WINDOWS_SQL = CURRENT_AGGREGATES_SQL + " ORDER BY window_start DESC"
 LATE_EVENTS_SQL = "WITH " + LATE_FLAG_CTE + """
 SELECT partition_id, "offset", event_time::TIMESTAMP AS event_time, decode(value) AS payload
 FROM flagged WHERE late"""
+
+# The continuous job's aggregates: records from the stored offsets on, each
+# partition's watermark from the records read, merged into the stored table.
+RESUMED_AGGREGATES_CTE = CURRENT_AGGREGATES_CTE.replace(
+    "FROM txn_log WHERE topic = 'payments.txns'",
+    """FROM txn_log l WHERE topic = 'payments.txns' AND "offset" >= coalesce((
+      SELECT max(o."offset") FROM offset_store o WHERE o.topic = 'payments.txns' AND o.partition_id = l.partition), 0)""",
+)
+
+LIVE_KPIS_SQL = "WITH " + RESUMED_AGGREGATES_CTE + """
+SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS total_gmv,
+       CAST(coalesce(sum(txn_count), 0) AS BIGINT) AS total_txns,
+       CAST(count(DISTINCT merchant_id) AS BIGINT) AS active_merchants
+FROM current_agg WHERE window_start >= TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
