@@ -149,8 +149,8 @@ SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS total_gmv,
 FROM current_agg WHERE window_start >= TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
 
 LATE_CORRECTIONS_TODAY_SQL = "WITH " + CURRENT_AGGREGATES_CTE + """
-SELECT CAST(count_if(is_late = 'Y') AS BIGINT) AS late_count,
-       CASE WHEN count_if(is_late = 'Y') = 0 THEN 'ALL_FINALIZED' ELSE 'LATE_CORRECTIONS' END AS status
+SELECT CAST(coalesce(count_if(is_late = 'Y'), 0) AS BIGINT) AS late_count,
+       CASE WHEN coalesce(count_if(is_late = 'Y'), 0) = 0 THEN 'ALL_FINALIZED' ELSE 'LATE_CORRECTIONS' END AS status
 FROM current_agg WHERE window_start >= TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
 
 GMV_HOURLY_TREND_SQL = "WITH " + CURRENT_AGGREGATES_CTE + """
