@@ -124,11 +124,22 @@ def merchant_channel_sales(card_feed: DataFrame, app_feed: DataFrame) -> DataFra
     )
 
 
-def approx_active_merchants(card_feed: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated distinct merchants with sales per UTC day (HyperLogLog++, mergeable)."""
-    return merchant_sales(card_feed).groupBy(F.to_date("event_ts").alias("day")).agg(
-        F.approx_count_distinct("merchant_id", rsd).cast("double").alias("active_merchants_est")
-    )
+def approx_active_merchants(card_feed: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Distinct merchants with sales per UTC day.
+
+    By default the count is exact through a two-level aggregation: (day,
+    merchant) pairs are combined on the map side, so the shuffle carries at
+    most one row per pair and task, and a hot merchant costs one row.  With
+    ``rsd`` a HyperLogLog++ sketch per day is used instead, whose error is
+    ``rsd`` per standard deviation.
+    """
+    sales = merchant_sales(card_feed).select(F.to_date("event_ts").alias("day"), "merchant_id")
+    if rsd is not None:
+        return sales.groupBy("day").agg(
+            F.approx_count_distinct("merchant_id", rsd).cast("double").alias("active_merchants_est")
+        )
+    pairs = sales.groupBy("day", "merchant_id").agg(F.count(F.lit(1)).alias("_n"))
+    return pairs.groupBy("day").agg(F.count(F.lit(1)).cast("double").alias("active_merchants_est"))
 
 
 def merchant_amount_quantiles(card_feed: DataFrame, accuracy: int = 10000) -> DataFrame:

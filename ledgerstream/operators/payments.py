@@ -125,7 +125,11 @@ def valid_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFram
 
 def rejected_records(log: DataFrame, topic: str | None = PAYMENT_TOPIC) -> DataFrame:
     """Quarantine rows: the raw record and why it was rejected."""
-    parsed = parsed_records(log, topic)
+    return keep_rejected(parsed_records(log, topic))
+
+
+def keep_rejected(parsed: DataFrame) -> DataFrame:
+    """Quarantine rows from ``parsed_records`` output (same selection idiom as ``keep_valid``)."""
     kept = F.when(
         F.col("reject_reason").isNotNull(),
         F.array(F.struct("topic", "partition_id", "offset", "key", "value", "timestamp", "reject_reason")),

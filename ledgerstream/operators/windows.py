@@ -119,57 +119,67 @@ def closed_windows(
     )
 
 
+def _staged_valid(log: DataFrame | None, size: int, poll_size: int, topic: str | None,
+                  parsed: DataFrame | None = None) -> DataFrame:
+    """Valid transactions with window and batch, hash-partitioned by (partition_id, batch_no).
+
+    Every key holds at most ``poll_size`` records, so the partitioning cannot
+    skew.  The per-batch maxima, the final watermarks and the lateness join all
+    consume this one exchange.  ``parsed`` (the output of ``parsed_records``)
+    may be passed instead of the log when several outputs share one parse.
+    """
+    if parsed is None:
+        parsed = parsed_records(log, topic)
+    valid = keep_valid(parsed, ["partition_id", "offset", "value", "merchant_id", "amount", "event_time"])
+    return assign_window(poll_batches(valid, poll_size), size).repartition("partition_id", "batch_no")
+
+
+def _lateness(staged: DataFrame, lateness: int) -> tuple[DataFrame, DataFrame]:
+    """(records with ``is_late_event``, final watermark per partition) from staged records."""
+    per_batch = staged.groupBy("partition_id", "batch_no").agg(F.max("event_time").alias("batch_max"))
+    scanned = running_max(per_batch, ["partition_id"], "batch_no", "batch_max",
+                          inclusive_as="max_event_time", exclusive_as="prev_max_event_time")
+    shift = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness))
+    prev = scanned.select("partition_id", "batch_no", (F.col("prev_max_event_time") - shift).alias("prev_watermark"))
+    flagged = staged.join(prev, ["partition_id", "batch_no"], "left").withColumn(
+        "is_late_event", F.coalesce(F.col("window_end") <= F.col("prev_watermark"), F.lit(False))
+    )
+    final = per_batch.groupBy("partition_id").agg((F.max("batch_max") - shift).alias("final_watermark"))
+    return flagged, final
+
+
 def flag_late_records(
-    log: DataFrame, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
-    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC,
+    log: DataFrame | None, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
+    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC, parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Valid transactions with their window and ``is_late_event``.
 
-    Joins every record to the watermark of the batch before its own on
-    ``(partition_id, batch_no)``; each key holds at most ``poll_size`` records,
-    so the join cannot skew.
+    A record is late when its window ended at or before the watermark of the
+    batch before its own; the join on ``(partition_id, batch_no)`` meets the
+    records already partitioned on that key.
     """
-    parsed = parsed_records(log, topic)
-    marks = batch_watermarks(
-        parsed.select(
-            "partition_id", "offset",
-            F.when(F.col("reject_reason").isNull(), F.col("event_time")).alias("event_time"),
-        ),
-        lateness, poll_size,
-    ).select("partition_id", "batch_no", "prev_watermark")
-    valid = poll_batches(
-        keep_valid(parsed, ["partition_id", "offset", "value", "merchant_id", "amount", "event_time"]), poll_size
-    )
-    return (
-        assign_window(valid, size)
-        .join(marks, ["partition_id", "batch_no"], "left")
-        .withColumn(
-            "is_late_event",
-            F.coalesce(F.col("window_end") <= F.col("prev_watermark"), F.lit(False)),
-        )
-    )
+    flagged, _ = _lateness(_staged_valid(log, size, poll_size, topic, parsed), lateness)
+    return flagged
 
 
 def late_flag(
-    log: DataFrame, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
-    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC,
+    log: DataFrame | None, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
+    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC, parsed: DataFrame | None = None,
 ) -> DataFrame:
     """Published windows with ``is_late`` ('Y' or NULL) and ``late_events``.
 
     Totals include the late events, which correct their window instead of
-    being dropped.
+    being dropped.  The final watermarks have one row per log partition, a
+    number fixed by the topic's configuration, so they are broadcast.
     """
-    flagged = flag_late_records(log, size, lateness, poll_size, topic)
+    flagged, final = _lateness(_staged_valid(log, size, poll_size, topic, parsed), lateness)
     totals = flagged.groupBy("window_start", "window_end", "partition_id", "merchant_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
         F.count_if(F.col("is_late_event")).alias("late_events"),
     )
-    marks = F.broadcast(
-        final_watermarks(flagged.select("partition_id", "event_time"), lateness)
-    )
     return (
-        totals.join(marks, "partition_id")
+        totals.join(F.broadcast(final), "partition_id")
         .filter(F.col("window_end") <= F.col("final_watermark"))
         .select(
             "window_start", "window_end", F.col("partition_id").cast("int"), "merchant_id", "txn_count",
@@ -181,12 +191,12 @@ def late_flag(
 
 
 def late_event_audit(
-    log: DataFrame, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
-    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC,
+    log: DataFrame | None, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
+    poll_size: int = POLL_SIZE, topic: str | None = PAYMENT_TOPIC, parsed: DataFrame | None = None,
 ) -> DataFrame:
     """One audit row per late valid record, with its raw payload as text."""
     return (
-        flag_late_records(log, size, lateness, poll_size, topic)
+        flag_late_records(log, size, lateness, poll_size, topic, parsed)
         .filter(F.col("is_late_event"))
         .select(
             F.col("partition_id").cast("int"), "offset", "event_time",

@@ -305,3 +305,45 @@ WITH signals AS (
 )
 SELECT customer_id, list_sort(list(DISTINCT signal)) AS signals, CAST(count(DISTINCT signal) AS INTEGER) AS signal_count
 FROM signals GROUP BY 1"""
+
+ACTIVE_MERCHANTS_SQL = "WITH " + FEEDS_CTE + """
+SELECT CAST(event_ts::TIMESTAMP AS DATE) AS day, CAST(count(DISTINCT merchant_id) AS DOUBLE) AS active_merchants_est
+FROM sales GROUP BY 1"""
+
+HEAVY_HITTERS_SQL = "WITH " + FEEDS_CTE + """,
+counts AS (SELECT merchant_id, count(*) AS est_count FROM sales GROUP BY 1)
+SELECT merchant_id, est_count FROM counts WHERE est_count >= 0.01 * (SELECT count(*) FROM sales)"""
+
+RINGS_SQL = """
+WITH RECURSIVE links AS (
+  SELECT DISTINCT customer_id AS a, counterparty_id AS b FROM core_feed
+  WHERE txn_code = 'TRANSFER_OUT' AND counterparty_id IS NOT NULL AND amount >= 1000 AND customer_id <> counterparty_id
+),
+edges AS (SELECT a, b FROM links UNION SELECT b, a FROM links),
+reach(node, other) AS (
+  SELECT a, a FROM edges
+  UNION
+  SELECT e.b, r.other FROM reach r JOIN edges e ON r.node = e.a
+),
+rings AS (SELECT node, min(other) AS ring_id FROM reach GROUP BY 1),
+sizes AS (SELECT ring_id, count(*) AS ring_size FROM rings GROUP BY 1)
+SELECT node AS customer_id, ring_id, ring_size FROM rings JOIN sizes USING (ring_id) WHERE ring_size >= 3"""
+
+TRACED_FUNDS_SQL = """
+WITH RECURSIVE mules AS (""" + MULE_ACCOUNTS_SQL + """
+),
+starts AS (SELECT customer_id, min(week_start)::TIMESTAMP AS start_at FROM mules GROUP BY 1),
+t AS (
+  SELECT DISTINCT txn_ref, customer_id, counterparty_id, booked_at::TIMESTAMP AS booked_at FROM core_feed
+  WHERE txn_code = 'TRANSFER_OUT' AND counterparty_id IS NOT NULL
+),
+paths(source, node, reached_at, hops) AS (
+  SELECT s.customer_id, t.counterparty_id, t.booked_at, 1
+  FROM t JOIN starts s ON t.customer_id = s.customer_id AND t.booked_at >= s.start_at
+  UNION ALL
+  SELECT p.source, t.counterparty_id, t.booked_at, p.hops + 1
+  FROM paths p JOIN t ON t.customer_id = p.node AND t.booked_at > p.reached_at WHERE p.hops < 3
+)
+SELECT source AS source_customer, node AS reached_customer, CAST(min(hops) AS INTEGER) AS min_hops,
+       min(reached_at) AS first_reached_at
+FROM paths WHERE node <> source GROUP BY 1, 2"""

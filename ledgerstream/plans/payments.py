@@ -97,16 +97,21 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     from ledgerstream.session import new_run_dir
-    from ledgerstream.sources.topics import consumer_lag
 
     log = _log(spark, base)
     run = new_run_dir(spark, "agg_rebuild")
-    aggregates.aggregate_rows(windows.late_flag(log)).write.mode("overwrite").parquet(f"{run}/merchant_agg")
-    consumer_lag(log, read_table(spark, base, "offset_store"), payments.PAYMENT_TOPIC).select(
-        "topic", "partition_id", F.col("log_end_offset").alias("offset"), F.current_timestamp().alias("updated_at")
-    ).write.mode("overwrite").parquet(f"{run}/offset_store")
-    windows.late_event_audit(log).write.mode("overwrite").parquet(f"{run}/late_events")
-    payments.rejected_records(log).write.mode("overwrite").parquet(f"{run}/rejects")
+    # the outputs all start from the parsed log: parse it once for this job
+    parsed = payments.parsed_records(log).persist()
+    aggregates.aggregate_rows(windows.late_flag(None, parsed=parsed)).write.mode("overwrite").parquet(
+        f"{run}/merchant_agg"
+    )
+    ends = parsed.groupBy("topic", "partition_id").agg((F.max("offset") + 1).alias("offset"))
+    ends.select("topic", "partition_id", "offset", F.current_timestamp().alias("updated_at")).write.mode(
+        "overwrite"
+    ).parquet(f"{run}/offset_store")
+    windows.late_event_audit(None, parsed=parsed).write.mode("overwrite").parquet(f"{run}/late_events")
+    payments.keep_rejected(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
+    parsed.unpersist()
     return spark.read.parquet(f"{run}/merchant_agg")
 
 
