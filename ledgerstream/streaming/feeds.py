@@ -67,12 +67,25 @@ def start_hourly_sales(spark: SparkSession, stream: DataFrame, root: str, checkp
         if not store.is_committed(batch_id):
             store.write(batch_id, "hours", df)
             store.commit(batch_id)
+            if (batch_id + 1) % COMPACT_EVERY == 0:
+                store.compact({"hours": _latest_hours}, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.start()
 
 
+COMPACT_EVERY = 50
+
+
+def _latest_hours(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("merchant_id", "hour_start").agg(
+        F.max_by(F.struct("sales", "txn_count"), F.col("batch_id")).alias("v")
+    )
+    return latest.select("merchant_id", "hour_start", F.col("v.sales").alias("sales"),
+                         F.col("v.txn_count").alias("txn_count"))
+
+
 def hourly_sales_table(store: BatchStore) -> DataFrame | None:
     """Newest committed value of every (merchant, hour)."""
     hours = store.read("hours")

@@ -18,6 +18,14 @@ from ledgerstream.operators import cdc
 from ledgerstream.streaming.store import BatchStore, _exists
 
 EVENT_COLUMNS = ["id", "op", "scn", "partition", "offset", "after"]
+COMPACT_EVERY = 50
+
+
+def _newest_per_id(rows: DataFrame) -> DataFrame:
+    newest = rows.groupBy("id").agg(
+        F.max_by(F.struct(*EVENT_COLUMNS), F.struct("scn", "partition", "offset")).alias("e")
+    )
+    return newest.select(*[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS])
 
 
 def load_snapshot(store: BatchStore, snapshot_events: DataFrame) -> None:
@@ -29,17 +37,17 @@ def load_snapshot(store: BatchStore, snapshot_events: DataFrame) -> None:
         ).write.mode("overwrite").parquet(path)
 
 
-def process_batch(store: BatchStore, batch: DataFrame, batch_id: int, tables: list[str], topic: str) -> None:
+def process_batch(store: BatchStore, batch: DataFrame, batch_id: int, tables: list[str], topic: str,
+                  compact_every: int = COMPACT_EVERY) -> None:
     if store.is_committed(batch_id):
         return
     env = cdc.cdc_route(batch, tables, topic.rsplit(".", 2)[0])
     kept = batch.join(env.select("topic", "partition", "offset"), ["topic", "partition", "offset"], "left_semi")
     changes = cdc.cdc_decode(kept, topic=None).filter(F.col("id").isNotNull())
-    newest = changes.groupBy("id").agg(
-        F.max_by(F.struct(*EVENT_COLUMNS), F.struct("scn", "partition", "offset")).alias("e")
-    ).select(*[F.col(f"e.{c}").alias(c) for c in EVENT_COLUMNS])
-    store.write(batch_id, "changes", newest)
+    store.write(batch_id, "changes", _newest_per_id(changes))
     store.commit(batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        store.compact({"changes": _newest_per_id}, batch_id)
 
 
 def current_table(store: BatchStore) -> DataFrame:

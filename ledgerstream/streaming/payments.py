@@ -34,9 +34,22 @@ from ledgerstream.sources.topics import topic_resume
 from ledgerstream.streaming.store import BatchStore
 
 
+# How the tables the job re-reads are folded by compaction.
+FOLDS = {
+    "deltas": lambda rows: rows.groupBy("window_start", "window_end", "partition_id", "merchant_id").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(28,2)").alias("total_amount"),
+        F.sum("late_events").alias("late_events"),
+    ),
+    "watermarks": lambda rows: rows.groupBy("partition_id").agg(F.max("max_event_time").alias("max_event_time")),
+    "offsets": lambda rows: rows.groupBy("topic", "partition_id").agg(F.max("offset").alias("offset")),
+}
+COMPACT_EVERY = 50
+
+
 def process_batch(
     store: BatchStore, batch: DataFrame, batch_id: int, offsets: DataFrame | None,
     topic: str = PAYMENT_TOPIC, size: int = WINDOW_SECONDS, lateness: int = LATENESS_SECONDS,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     if store.is_committed(batch_id):
         return
@@ -70,6 +83,8 @@ def process_batch(
     store.write(batch_id, "rejects", rejected_records(records, topic))
     store.commit(batch_id)
     parsed.unpersist()
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        store.compact(FOLDS, batch_id)
 
 
 def published_deltas(store: BatchStore, lateness: int = LATENESS_SECONDS) -> DataFrame | None:
@@ -98,17 +113,16 @@ def aggregate_table(store: BatchStore, stored: DataFrame, lateness: int = LATENE
     return agg_upsert(stored, published)
 
 
-def offsets_table(store: BatchStore, stored: DataFrame) -> DataFrame:
-    """Stored next offsets overwritten by the committed ones (``updated_at`` = commit time)."""
-    fresh, commits = store.read("offsets"), store.committed()
-    if fresh is None or commits is None:
+def offsets_table(store: BatchStore, stored: DataFrame, as_of=None) -> DataFrame:
+    """Stored next offsets overwritten by the committed ones (``updated_at`` = ``as_of``, or now)."""
+    fresh = store.read("offsets")
+    if fresh is None:
         return stored
-    latest = fresh.join(commits.select("batch_id", "committed_at"), "batch_id").groupBy("topic", "partition_id").agg(
-        F.max("offset").alias("new_offset"), F.max("committed_at").alias("new_at")
-    )
+    stamp = F.current_timestamp() if as_of is None else F.lit(as_of).cast("timestamp")
+    latest = fresh.groupBy("topic", "partition_id").agg(F.max("offset").alias("new_offset"))
     return stored.join(latest, ["topic", "partition_id"], "full").select(
         "topic", "partition_id", F.coalesce("new_offset", "offset").alias("offset"),
-        F.coalesce("new_at", "updated_at").alias("updated_at"),
+        F.when(F.col("new_offset").isNotNull(), stamp).otherwise(F.col("updated_at")).alias("updated_at"),
     )
 
 
@@ -138,13 +152,14 @@ def start(
     dashboard_tables: bool = False,
     available_now: bool = False,
     every: str = "15 seconds",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the continuous aggregation; with ``dashboard_tables`` the dashboard
     result tables are rewritten after every commit (``every`` sets the cadence)."""
     store = BatchStore(spark, root)
 
     def run(df: DataFrame, batch_id: int) -> None:
-        process_batch(store, df, batch_id, offsets)
+        process_batch(store, df, batch_id, offsets, compact_every=compact_every)
         if dashboard_tables and stored is not None:
             refresh_dashboard(store, stored, refresh_as_of)
 

@@ -46,7 +46,19 @@ class IncrementalRule:
     lookahead_us: int = 0
 
 
-def process_batch(store: BatchStore, rule: IncrementalRule, batch: DataFrame, batch_id: int) -> None:
+COMPACT_EVERY = 50
+
+
+def _latest_version(id_col: str):
+    def fold(rows: DataFrame) -> DataFrame:
+        cols = [c for c in rows.columns if c not in (id_col, "batch_id")]
+        latest = rows.groupBy(id_col).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
+        return latest.select(id_col, *[F.col(f"v.{c}").alias(c) for c in cols])
+    return fold
+
+
+def process_batch(store: BatchStore, rule: IncrementalRule, batch: DataFrame, batch_id: int,
+                  compact_every: int = COMPACT_EVERY) -> None:
     if store.is_committed(batch_id):
         return
     spark = batch.sparkSession
@@ -74,6 +86,8 @@ def process_batch(store: BatchStore, rule: IncrementalRule, batch: DataFrame, ba
         )
     store.write(batch_id, "results", rescored.select(rule.id_col, *rule.outputs, "fires"))
     store.commit(batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        store.compact({"history": None, "results": _latest_version(rule.id_col)}, batch_id)
 
 
 def current_results(store: BatchStore, rule: IncrementalRule) -> DataFrame | None:
@@ -95,10 +109,13 @@ def start(
     checkpoint: str,
     available_now: bool = False,
     every: str = "30 seconds",
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the continuous rule; ``available_now`` drains what exists and stops."""
     store = BatchStore(spark, root)
-    writer = stream.writeStream.foreachBatch(lambda df, bid: process_batch(store, rule, df, bid)).option(
+    writer = stream.writeStream.foreachBatch(
+        lambda df, bid: process_batch(store, rule, df, bid, compact_every)
+    ).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)

@@ -6,6 +6,12 @@ use only committed batches, and a batch that is already committed is skipped
 when Spark replays it after a failure, so additive outputs are applied once.
 Everything is written with Spark itself, so the same code runs on any
 filesystem the cluster can reach.
+
+Compaction folds the committed batches up to ``k`` of a table into
+``<root>/<table>/_base_upto_<k>`` and then writes the marker
+``<root>/_compactions/upto=<k>``.  From then on readers take the base plus
+the batches after ``k``, so what a batch reads stays bounded however long the
+job runs.  A crash before the marker leaves the previous state in force.
 """
 
 from __future__ import annotations
@@ -17,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 COMMITS = "_commits"
+COMPACTIONS = "_compactions"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -45,6 +52,9 @@ class BatchStore:
         return self.spark.read.parquet(self.path(COMMITS))
 
     def is_committed(self, batch_id: int) -> bool:
+        upto = self.compacted_upto()
+        if upto is not None and batch_id <= upto:
+            return True
         commits = self.committed()
         if commits is None:
             return False
@@ -64,16 +74,61 @@ class BatchStore:
         )
         marker.write.mode("overwrite").parquet(f"{self.path(COMMITS)}/batch_id={batch_id}")
 
+    def compacted_upto(self) -> int | None:
+        """The last batch folded into the bases, or None before any compaction."""
+        if not _exists(self.spark, self.path(COMPACTIONS)):
+            return None
+        row = self.spark.read.parquet(self.path(COMPACTIONS)).agg(F.max("upto").alias("k")).first()
+        return None if row is None or row.k is None else int(row.k)
+
     def read(self, table: str, schema: str | None = None) -> DataFrame | None:
-        """Rows of ``table`` from committed batches (with ``batch_id``), or None before any."""
+        """Rows of ``table`` from committed batches (with ``batch_id``), or None before any.
+
+        After a compaction the table's base stands for every batch up to its
+        mark, and its rows carry that mark as ``batch_id``; tables that are not
+        folded (append-only logs) keep all their batches.
+        """
         commits = self.committed()
-        if commits is None or not _exists(self.spark, self.path(table)):
+        upto = self.compacted_upto()
+        base_path = f"{self.path(table)}/_base_upto_{upto}" if upto is not None else None
+        has_base = base_path is not None and _exists(self.spark, base_path)
+        has_batches = commits is not None and _exists(self.spark, self.path(table))
+        if not has_base and not has_batches:
             if schema is None:
                 return None
             return self.spark.createDataFrame([], f"{schema}, batch_id int")
-        rows = self.spark.read.parquet(self.path(table))
-        # one row per committed batch: small next to the batch contents
-        return rows.join(F.broadcast(commits.select("batch_id")), "batch_id", "left_semi")
+        parts = []
+        if has_batches:
+            rows = self.spark.read.parquet(self.path(table))
+            # one row per committed batch: small next to the batch contents
+            rows = rows.join(F.broadcast(commits.select("batch_id")), "batch_id", "left_semi")
+            if has_base:
+                rows = rows.filter(F.col("batch_id") > F.lit(upto))
+            parts.append(rows)
+        if has_base:
+            base = self.spark.read.parquet(base_path)
+            parts = [base] + [p.select(*base.columns) for p in parts]
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
+
+    def compact(self, folds: dict, upto: int) -> None:
+        """Fold every committed batch up to ``upto`` of each table into a new base.
+
+        ``folds`` maps a table to a function that reduces its rows (with
+        ``batch_id``) to the rows that stand for them; ``None`` keeps the rows
+        as they are.  Bases are written first and the marker last.
+        """
+        for table, fold in folds.items():
+            rows = self.read(table)
+            if rows is None:
+                continue
+            rows = rows.filter(F.col("batch_id") <= F.lit(upto))
+            folded = (fold(rows) if fold is not None else rows).withColumn("batch_id", F.lit(upto).cast("int"))
+            folded.write.mode("overwrite").parquet(f"{self.path(table)}/_base_upto_{upto}")
+        marker = self.spark.createDataFrame([(upto,)], "upto int")
+        marker.write.mode("overwrite").parquet(f"{self.path(COMPACTIONS)}/upto={upto}")
 
 
 def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
