@@ -71,8 +71,11 @@ def fraud_risk_model(card_feed: DataFrame, holders: DataFrame, cutoff: dt.dateti
                      reg: float = 0.01, iterations: int = 30) -> DataFrame:
     """Train on labelled rows before ``cutoff`` and score every row at or after it."""
     # training passes over the labelled rows once per iteration and scoring reads
-    # the rest: compute the window features once for this job
-    features = authorization_features(card_feed, holders).persist()
+    # the rest: compute the window features once, into the checkpoint folder
+    from ledgerstream.session import work_dir
+
+    work_dir(card_feed.sparkSession)
+    features = authorization_features(card_feed, holders).checkpoint(eager=True)
     train = features.filter((F.col("event_ts") < ts_lit(cutoff)) & F.col("is_disputed").isNotNull()).withColumn(
         "label", F.col("is_disputed").cast("double")
     )

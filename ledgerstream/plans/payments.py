@@ -112,7 +112,7 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     windows.late_event_audit(None, parsed=parsed).write.mode("overwrite").parquet(f"{run}/late_events")
     payments.keep_rejected(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
     parsed.unpersist()
-    return spark.read.parquet(f"{run}/merchant_agg")
+    return spark.read.parquet(f"{run}/merchant_agg").select(*aggregates.AGG_COLUMNS)
 
 
 def quarantined_validity(spark: SparkSession, base: str) -> DataFrame:

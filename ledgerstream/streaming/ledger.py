@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstream.operators import cdc
-from ledgerstream.streaming.store import BatchStore, _exists
+from ledgerstream.streaming.store import BatchStore
 
 EVENT_COLUMNS = ["id", "op", "scn", "partition", "offset", "after"]
 COMPACT_EVERY = 50
@@ -31,7 +31,7 @@ def _newest_per_id(rows: DataFrame) -> DataFrame:
 def load_snapshot(store: BatchStore, snapshot_events: DataFrame) -> None:
     """Write the snapshot events once; later runs keep the first load."""
     path = store.path("snapshot")
-    if not _exists(store.spark, path):
+    if not store.exists(path):
         snapshot_events.select(
             "id", "op", "scn", F.lit(-1).alias("partition"), F.lit(-1).cast("bigint").alias("offset"), "after"
         ).write.mode("overwrite").parquet(path)

@@ -41,13 +41,23 @@ class BatchStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.query_id = query_id
+        self._seen: set[str] = set()
+
+    def exists(self, path: str) -> bool:
+        """Whether ``path`` holds a table; folders only ever appear, so a yes is remembered."""
+        if path in self._seen:
+            return True
+        if _exists(self.spark, path):
+            self._seen.add(path)
+            return True
+        return False
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
     def committed(self) -> DataFrame | None:
         """One row per committed batch: ``batch_id, query_id, committed_at``."""
-        if not _exists(self.spark, self.path(COMMITS)):
+        if not self.exists(self.path(COMMITS)):
             return None
         return self.spark.read.parquet(self.path(COMMITS))
 
@@ -76,7 +86,7 @@ class BatchStore:
 
     def compacted_upto(self) -> int | None:
         """The last batch folded into the bases, or None before any compaction."""
-        if not _exists(self.spark, self.path(COMPACTIONS)):
+        if not self.exists(self.path(COMPACTIONS)):
             return None
         row = self.spark.read.parquet(self.path(COMPACTIONS)).agg(F.max("upto").alias("k")).first()
         return None if row is None or row.k is None else int(row.k)
@@ -91,8 +101,8 @@ class BatchStore:
         commits = self.committed()
         upto = self.compacted_upto()
         base_path = f"{self.path(table)}/_base_upto_{upto}" if upto is not None else None
-        has_base = base_path is not None and _exists(self.spark, base_path)
-        has_batches = commits is not None and _exists(self.spark, self.path(table))
+        has_base = base_path is not None and self.exists(base_path)
+        has_batches = commits is not None and self.exists(self.path(table))
         if not has_base and not has_batches:
             if schema is None:
                 return None
