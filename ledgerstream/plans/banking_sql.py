@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the banking jobs; tables are views under their own names."""
+"""SQL (DuckDB) stating what the banking jobs return; tables are views under their own names."""
 
 # Feeds with each record once (redeliveries are exact copies).
 FEEDS_CTE = """

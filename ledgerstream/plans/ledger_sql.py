@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the ledger change-capture jobs."""
+"""SQL (DuckDB) stating what the ledger change-capture jobs return."""
 
 # Decoded change rows of the ledger topic (envelopes bare or wrapped).
 CHANGES_CTE = """

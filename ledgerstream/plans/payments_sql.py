@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the payment-log and dashboard jobs.
+"""SQL (DuckDB) stating what the payment-log and dashboard jobs return.
 
 Each constant states, over tables registered as views under their own names,
 what the job of the same name returns.  Tests compare the Spark jobs with

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the log jobs; tables are views under their own names."""
+"""SQL (DuckDB) stating what the log jobs return; tables are views under their own names."""
 
 DRAINED_SQL = """
 SELECT topic, partition, "offset", key, value, "timestamp"::TIMESTAMP AS "timestamp"
