@@ -20,14 +20,20 @@ def customer_360(holders: DataFrame, card_feed: DataFrame, core_feed: DataFrame,
     people = holders.select("customer_id", "home_country", "segment").dropDuplicates(["customer_id"])
     approved = F.col("response_code") == F.lit(APPROVED)
     sale = approved & F.col("terminal_type").isin(SALE_TERMINALS)
-    card = cards(card_feed).join(people.select("customer_id", "home_country"), "customer_id", "left")
+    card = cards(card_feed)
     card_agg = card.groupBy("customer_id").agg(
         F.count_if(sale).alias("card_txns"),
         F.sum(F.when(sale, F.col("amount"))).alias("card_spend"),
         F.count_if(approved & (F.col("terminal_type") == F.lit(ATM))).alias("atm_withdrawals"),
         F.max("event_ts").alias("card_last"),
         F.bool_or(approved & (F.col("amount") >= F.lit(large_card))).alias("card_large"),
-        F.bool_or(F.coalesce(F.col("terminal_country") != F.col("home_country"), F.lit(False))).alias("abroad"),
+    )
+    # a customer uses at most a few hundred countries: compare distinct pairs, not every row
+    countries = card.filter(F.col("terminal_country").isNotNull()).groupBy("customer_id", "terminal_country").agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    abroad = countries.join(people.select("customer_id", "home_country"), "customer_id").groupBy("customer_id").agg(
+        F.bool_or(F.col("terminal_country") != F.col("home_country")).alias("abroad")
     )
     core_agg = postings(core_feed).groupBy("customer_id").agg(
         F.sum(F.when(F.col("direction") == F.lit("CR"), F.col("amount"))).alias("credits"),
@@ -38,8 +44,9 @@ def customer_360(holders: DataFrame, card_feed: DataFrame, core_feed: DataFrame,
     app_agg = app_events(app_feed).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("app_events"), F.max("event_ts").alias("app_last")
     )
-    joined = people.join(card_agg, "customer_id", "left").join(core_agg, "customer_id", "left").join(
-        app_agg, "customer_id", "left"
+    joined = (
+        people.join(card_agg, "customer_id", "left").join(abroad, "customer_id", "left")
+        .join(core_agg, "customer_id", "left").join(app_agg, "customer_id", "left")
     )
     zero = F.lit(0)
     return joined.select(

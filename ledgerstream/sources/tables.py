@@ -59,3 +59,26 @@ def stream_path(path: str) -> str:
     if "://" not in path and os.path.isfile(path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a stored table from a database, split into parallel range reads on a
+    numeric column (such as a ledger id) when ``partition_column`` is given."""
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None:
+        reader = (
+            reader.option("partitionColumn", partition_column).option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound)).option("numPartitions", str(num_partitions or 1))
+        )
+    return reader.load()

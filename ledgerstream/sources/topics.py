@@ -68,14 +68,17 @@ def topic_stream(
     start: str = "earliest",
     max_records_per_trigger: int | None = None,
     starting_offsets: dict[int, int] | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """An unbounded stream of every partition of a topic, record columns unchanged.
 
     ``start`` is 'earliest' or 'latest'; ``starting_offsets`` (partition ->
-    next offset) overrides it for a Kafka topic.  Progress lives in the
+    next offset) overrides it for a Kafka topic.  Each trigger reads at most
+    ``max_records_per_trigger`` records from Kafka, or ``max_files_per_trigger``
+    files from a log folder.  Progress lives in the
     query's checkpoint, so a restarted query resumes after the last committed
-    batch.  A log folder streams its files; new files are new records, so
-    'latest' skips the files present at the start.
+    batch.  A log folder streams its files in arrival order; there 'latest'
+    keeps the records appended (by their log timestamp) at or after the start.
     """
     if isinstance(source, KafkaTopic):
         reader = spark.readStream.format("kafka").options(**source.reader_options())
@@ -90,11 +93,13 @@ def topic_stream(
             reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
         return reader.load().select(*RECORD_COLUMNS)
     reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_records_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", str(max_records_per_trigger * 1024))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    records = reader.parquet(source.path).select(*RECORD_COLUMNS)
     if start == "latest":
-        reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
-    return reader.parquet(source.path).select(*RECORD_COLUMNS)
+        started = dt.datetime.now(dt.timezone.utc)
+        records = records.filter(F.col("timestamp") >= ts_lit(started))
+    return records
 
 
 def topic_drain(log: DataFrame, topic: str, partitions: list[int] | None = None) -> DataFrame:
