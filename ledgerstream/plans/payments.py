@@ -58,6 +58,16 @@ def current_aggregates(spark: SparkSession, base: str) -> DataFrame:
     return aggregates.agg_upsert(stored, windows.late_flag(_log(spark, base)))
 
 
+def merged_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the whole log's published windows into the stored aggregates once, write
+    the merged table to a fresh folder, and return it."""
+    from ledgerstream.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'agg_upsert')}/merchant_agg"
+    current_aggregates(spark, base).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def kpis_today(spark: SparkSession, base: str) -> DataFrame:
     return dashboard.kpis_today(current_aggregates(spark, base), DASHBOARD_AS_OF)
 

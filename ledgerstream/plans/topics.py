@@ -31,9 +31,12 @@ def resumed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def updated_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """Consume the payment topic from the stored offsets and write the replaced offsets table."""
     offsets = _read(spark, base, "offset_store")
     read = topics.topic_resume(_read(spark, base, "txn_log"), offsets, PAYMENT_TOPIC)
-    return topics.offset_upsert(offsets, read, OFFSETS_AS_OF)
+    path = f"{new_run_dir(spark, 'offset_upsert')}/offset_store"
+    topics.offset_upsert(offsets, read, OFFSETS_AS_OF).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def lag(spark: SparkSession, base: str) -> DataFrame:
