@@ -38,7 +38,8 @@ def running_max(
         local = local.withColumn(
             "_scan_excl", F.max(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
         )
-    per_chunk = chunked.groupBy(*keys, chunk_col).agg(F.max(value).alias("_scan_chunk_max"))
+    # the scanned rows are already partitioned by (keys, chunk): no new exchange
+    per_chunk = local.groupBy(*keys, chunk_col).agg(F.max("_scan_incl").alias("_scan_chunk_max"))
     carry = per_chunk.withColumn(
         "_scan_carry",
         F.max("_scan_chunk_max").over(
