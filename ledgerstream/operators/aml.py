@@ -126,8 +126,9 @@ def transfer_rings(
     least ``min_amount``; ``ring_id`` is the smallest customer id of the group.
 
     Components come from iterative minimum-label propagation over the edge
-    table: each round joins labels to edges and keeps the smallest label per
-    customer, until no label changes.  Each round's labels are written with
+    table: each round, customers whose label dropped in the round before offer
+    it to their neighbours, and every customer keeps the smallest label seen,
+    until no label changes.  Each round's labels are written with
     ``checkpoint()`` to the session's checkpoint folder, which cuts lineage
     and survives the loss of an executor.
     """
@@ -141,20 +142,19 @@ def transfer_rings(
     from ledgerstream.session import work_dir
 
     work_dir(spark)
-    rounds = 0
+    # semi-naive rounds: only customers whose label dropped last round offer it to neighbours
+    frontier = labels
     while True:
-        rounds += 1
-        offered = edges.join(labels.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
+        offered = edges.join(frontier.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
             F.min("label").alias("offer")
         )
         updated = labels.join(offered, "node", "left").select(
             "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        updated = updated.checkpoint(eager=True)
-        changed = updated.filter("changed").limit(1).count()
+        ).checkpoint(eager=True)
         labels = updated.select("node", "label")
-        if changed == 0:
+        frontier = updated.filter("changed").select("node", "label")
+        if frontier.limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
     return labels.join(sizes, "label").filter(F.col("ring_size") >= min_size).select(
