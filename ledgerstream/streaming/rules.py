@@ -57,37 +57,54 @@ def _latest_version(id_col: str):
     return fold
 
 
+WEEK_US = 7 * 86_400 * 1_000_000
+HISTORY_LAYOUT = {"history": ["event_week"]}
+
+
 def process_batch(store: BatchStore, rule: IncrementalRule, batch: DataFrame, batch_id: int,
                   compact_every: int = COMPACT_EVERY) -> None:
     if store.is_committed(batch_id):
         return
     spark = batch.sparkSession
-    fresh = rule.prepare(batch)
+    # batch-sized: kept for this batch only, read by the week list and the dedup
+    prepared = rule.prepare(batch).withColumn(
+        "event_week", F.floor(F.col("_t") / F.lit(WEEK_US)).cast("int")
+    ).persist()
+    fresh = prepared
+    # the weeks this batch touches: bounded by the batch, and the history is laid out by week
+    weeks = sorted(r.event_week for r in fresh.select("event_week").distinct().collect())
     history = store.read("history")
     if history is not None:
-        fresh = fresh.join(history.select(rule.id_col), rule.id_col, "left_anti")
-    store.write(batch_id, "history", fresh)
-    fresh = spark.read.parquet(f"{store.path('history')}/batch_id={batch_id}")
-    rows = fresh if history is None else history.drop("batch_id").unionByName(fresh)
+        same_weeks = history.filter(F.col("event_week").isin(weeks)).select(rule.id_col)
+        fresh = fresh.join(same_weeks, rule.id_col, "left_anti")
+    store.write(batch_id, "history", fresh.repartition("event_week"), partition_by=["event_week"])
+    # read back with the known schema: a batch of redeliveries only writes no files
+    fresh = spark.read.schema(fresh.schema).parquet(f"{store.path('history')}/batch_id={batch_id}")
     if rule.lookback_us is None:
         affected = fresh.select("customer_id").distinct()
+        rows = fresh if history is None else history.drop("batch_id").unionByName(fresh)
         context = rows.join(affected, "customer_id", "left_semi")
-        rescored = rule.score(context)
+        rescored = rule.score(context.drop("event_week"))
     else:
         back, ahead = rule.lookback_us, rule.lookahead_us
+        span = (back + ahead) // WEEK_US + 1
+        needed = sorted({w + k for w in weeks for k in range(-span, span + 1)})
+        recent = None if history is None else history.filter(F.col("event_week").isin(needed)).drop("batch_id")
+        rows = fresh if recent is None else recent.unionByName(fresh)
         ranges = fresh.groupBy("customer_id").agg(
             (F.min("_t") - F.lit(ahead)).alias("_lo"), (F.max("_t") + F.lit(back)).alias("_hi")
         )
         context = rows.join(ranges, "customer_id").filter(
             F.col("_t").between(F.col("_lo") - F.lit(back), F.col("_hi") + F.lit(ahead))
-        ).drop("_lo", "_hi")
+        ).drop("_lo", "_hi", "event_week")
         rescored = rule.score(context).join(ranges, "customer_id").filter(
             F.col("_t").between(F.col("_lo"), F.col("_hi"))
         )
     store.write(batch_id, "results", rescored.select(rule.id_col, *rule.outputs, "fires"))
     store.commit(batch_id)
+    prepared.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
-        store.compact({"history": None, "results": _latest_version(rule.id_col)}, batch_id)
+        store.compact({"history": None, "results": _latest_version(rule.id_col)}, batch_id, HISTORY_LAYOUT)
 
 
 def current_results(store: BatchStore, rule: IncrementalRule) -> DataFrame | None:

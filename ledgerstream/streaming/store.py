@@ -73,9 +73,16 @@ class BatchStore:
             raise RuntimeError("the store was committed by another query; use a fresh store or checkpoint")
         return bool(rows)
 
-    def write(self, batch_id: int, table: str, df: DataFrame) -> None:
-        """Write one batch's rows of ``table``; rewriting an uncommitted batch replaces it."""
-        df.write.mode("overwrite").parquet(f"{self.path(table)}/batch_id={batch_id}")
+    def write(self, batch_id: int, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Write one batch's rows of ``table``; rewriting an uncommitted batch replaces it.
+
+        ``partition_by`` lays the batch out in folders by those columns, so
+        readers that filter on them skip the rest.
+        """
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path(table)}/batch_id={batch_id}")
 
     def commit(self, batch_id: int) -> None:
         marker = self.spark.createDataFrame(
@@ -123,12 +130,13 @@ class BatchStore:
             out = out.unionByName(more)
         return out
 
-    def compact(self, folds: dict, upto: int) -> None:
+    def compact(self, folds: dict, upto: int, partition_by: dict[str, list[str]] | None = None) -> None:
         """Fold every committed batch up to ``upto`` of each table into a new base.
 
         ``folds`` maps a table to a function that reduces its rows (with
         ``batch_id``) to the rows that stand for them; ``None`` keeps the rows
-        as they are.  Bases are written first and the marker last.
+        as they are.  ``partition_by`` keeps a table's folder layout in its
+        base.  Bases are written first and the marker last.
         """
         for table, fold in folds.items():
             rows = self.read(table)
@@ -136,7 +144,11 @@ class BatchStore:
                 continue
             rows = rows.filter(F.col("batch_id") <= F.lit(upto))
             folded = (fold(rows) if fold is not None else rows).withColumn("batch_id", F.lit(upto).cast("int"))
-            folded.write.mode("overwrite").parquet(f"{self.path(table)}/_base_upto_{upto}")
+            writer = folded.write.mode("overwrite")
+            layout = (partition_by or {}).get(table)
+            if layout:
+                writer = writer.partitionBy(*layout)
+            writer.parquet(f"{self.path(table)}/_base_upto_{upto}")
         marker = self.spark.createDataFrame([(upto,)], "upto int")
         marker.write.mode("overwrite").parquet(f"{self.path(COMPACTIONS)}/upto={upto}")
 
