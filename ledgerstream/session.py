@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,25 +47,25 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for job state, taken from ``spark.checkpoint.dir``.
+    """The shared folder for job state: the session's checkpoint folder.
 
-    On a cluster this must name storage every executor can reach.  Only when
-    the session has none (a local run or a test) does this create a private
-    folder and register it, so later calls agree.
+    Taken from ``spark.checkpoint.dir`` (or a folder set earlier with
+    ``setCheckpointDir``); on a cluster it must name storage every executor
+    can reach.  Only when the session has none (a local run or a test) does
+    this create a private folder and register it as the checkpoint folder, so
+    later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        configured = sc.getCheckpointDir()
     if not configured:
-        configured = tempfile.mkdtemp(prefix="ledgerstream-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerstream-"))
+        configured = sc.getCheckpointDir()
     return configured.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the work folder for one job run."""
-    path = f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    # Spark creates the folder on first write, on whatever filesystem it names
+    return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
