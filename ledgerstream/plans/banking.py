@@ -24,6 +24,7 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def unified_events(spark: SparkSession, base: str) -> DataFrame:
+    """Card, core-banking and app events as one channel-tagged table, each once."""
     return feeds.channel_union(_read(spark, base, "card_feed"), _read(spark, base, "core_feed"),
                                _read(spark, base, "app_feed"))
 
@@ -31,67 +32,82 @@ def unified_events(spark: SparkSession, base: str) -> DataFrame:
 # Merchant monitoring
 
 def hourly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Card sales and count per merchant and hour."""
     return merchants.merchant_hourly_sales(_read(spark, base, "card_feed"))
 
 
 def txn_drops(spark: SparkSession, base: str) -> DataFrame:
+    """Merchant days whose count fell below half of the trailing seven-day mean."""
     return merchants.merchant_txn_drop(_read(spark, base, "card_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def cashflow_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Merchant days whose sales lie over three deviations from the trailing mean."""
     return merchants.merchant_cashflow_anomaly(_read(spark, base, "card_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 def health(spark: SparkSession, base: str) -> DataFrame:
+    """Week-over-week merchant health: churn risk, working-capital offer or watch."""
     return merchants.merchant_health(_read(spark, base, "card_feed"), RUN_AS_OF)
 
 
 def channel_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Daily card and app-QR takings per merchant."""
     return merchants.merchant_channel_sales(_read(spark, base, "card_feed"), _read(spark, base, "app_feed"))
 
 
 def active_merchants_estimate(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct merchants with sales per day."""
     return merchants.approx_active_merchants(_read(spark, base, "card_feed"))
 
 
 def amount_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Median, 95th and 99th percentile sale amount per merchant."""
     return merchants.merchant_amount_quantiles(_read(spark, base, "card_feed"))
 
 
 def heavy_hitters(spark: SparkSession, base: str) -> DataFrame:
+    """Merchants holding at least one percent of all card sales."""
     return merchants.approx_top_merchants(_read(spark, base, "card_feed"))
 
 
 def delay_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    """Arrival delay per feed: median, 99th percentile and maximum seconds."""
     return merchants.ingest_delay_quantiles(_read(spark, base, "card_feed"), _read(spark, base, "core_feed"),
                                             _read(spark, base, "app_feed"))
 
 
 def gmv_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Next week's daily card sales per merchant."""
     return merchants.merchant_gmv_forecast(_read(spark, base, "card_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
 # Fraud
 
 def velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """ATM withdrawals completing three in two countries within sixty seconds."""
     return fraud.fraud_velocity(_read(spark, base, "card_feed"))
 
 
 def authorizations(spark: SparkSession, base: str) -> DataFrame:
+    """Risk score and decision for every card authorisation."""
     return fraud.card_authorization(_read(spark, base, "card_feed"), _read(spark, base, "account_holders"))
 
 
 # Anti-money laundering
 
 def structuring(spark: SparkSession, base: str) -> DataFrame:
+    """Cash deposits under the limit that together reach it within 72 hours."""
     return aml.aml_structuring(_read(spark, base, "core_feed"))
 
 
 def rapid_movement(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers in mostly sent on or withdrawn within a day."""
     return aml.aml_rapid_movement(_read(spark, base, "core_feed"))
 
 
 def mule_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Customer-weeks with many senders and most money passed on."""
     return aml.aml_mule_accounts(_read(spark, base, "core_feed"))
 
 
@@ -107,10 +123,12 @@ def aml_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rings(spark: SparkSession, base: str) -> DataFrame:
+    """Customers in groups of three or more linked by sizeable transfers."""
     return aml.transfer_rings(_read(spark, base, "core_feed"))
 
 
 def traced_funds(spark: SparkSession, base: str) -> DataFrame:
+    """Customers reached within three transfer hops from flagged mule accounts."""
     core = _read(spark, base, "core_feed")
     return aml.funds_trace(core, aml.aml_mule_accounts(core))
 
@@ -118,44 +136,53 @@ def traced_funds(spark: SparkSession, base: str) -> DataFrame:
 # Credit and customers
 
 def scores(spark: SparkSession, base: str) -> DataFrame:
+    """Transaction-based credit score per account holder."""
     return credit.credit_score(_read(spark, base, "core_feed"), _read(spark, base, "card_feed"),
                                _read(spark, base, "account_holders"), RUN_AS_OF)
 
 
 def limits(spark: SparkSession, base: str) -> DataFrame:
+    """Credit limit, pre-approval and buy-now-pay-later flags per account holder."""
     return credit.credit_limit(scores(spark, base), _read(spark, base, "core_feed"), INFLOW_MONTHS)
 
 
 def profiles(spark: SparkSession, base: str) -> DataFrame:
+    """360 profile per account holder across card, core-banking and app activity."""
     return customer.customer_360(_read(spark, base, "account_holders"), _read(spark, base, "card_feed"),
                                  _read(spark, base, "core_feed"), _read(spark, base, "app_feed"))
 
 
 def offers(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer's best triggered offer."""
     return customer.next_best_offer(_read(spark, base, "offer_rules"), _read(spark, base, "card_feed"),
                                     _read(spark, base, "core_feed"), _read(spark, base, "app_feed"))
 
 
 def engagement(spark: SparkSession, base: str) -> DataFrame:
+    """Digital engagement score and tier per customer."""
     return customer.engagement_score(_read(spark, base, "app_feed"), _read(spark, base, "account_holders"))
 
 
 # Early warning
 
 def salary_stops(spark: SparkSession, base: str) -> DataFrame:
+    """Customers whose regular salary credits stopped for over 25 days."""
     return ews.ews_salary_stop(_read(spark, base, "core_feed"), RUN_AS_OF)
 
 
 def balance_decays(spark: SparkSession, base: str) -> DataFrame:
+    """Holders whose positive balance fell below 70% of its level two weeks earlier."""
     return ews.ews_balance_decay(_read(spark, base, "core_feed"), _read(spark, base, "account_holders"),
                                  RUN_AS_OF, FEED_START)
 
 
 def missed_instalments(spark: SparkSession, base: str) -> DataFrame:
+    """Loan instalments that fell due with no payment near the due date."""
     return ews.ews_missed_emi(_read(spark, base, "loan_schedule"), _read(spark, base, "core_feed"), RUN_AS_OF)
 
 
 def abnormal_withdrawals(spark: SparkSession, base: str) -> DataFrame:
+    """ATM withdrawals above three times the customer's recent mean."""
     return ews.ews_abnormal_withdrawal(_read(spark, base, "card_feed"))
 
 
@@ -174,6 +201,7 @@ MODEL_CUTOFF = dt.datetime(2026, 1, 15, 0, 0, 0)
 
 
 def fraud_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Learned dispute-risk score for authorisations after the training cut-off."""
     from ledgerstream.operators.risk_model import fraud_risk_model
 
     return fraud_risk_model(_read(spark, base, "card_feed"), _read(spark, base, "account_holders"), MODEL_CUTOFF)

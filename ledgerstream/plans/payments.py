@@ -21,34 +21,42 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decoded_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Typed transactions from every valid payment-log record."""
     return payments.txn_decode(_log(spark, base))
 
 
 def record_validity(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment-log record with its reject reason (NULL when valid)."""
     return payments.valid_records(_log(spark, base))
 
 
 def encoded_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Decoded transactions serialized back to UTF-8 JSON message values."""
     return payments.txn_encode(payments.txn_decode(_log(spark, base)))
 
 
 def window_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Counts and sums per 15-second window, log partition and merchant, open windows included."""
     return windows.merchant_window_agg(decoded_transactions(spark, base))
 
 
 def watermarks_per_batch(spark: SparkSession, base: str) -> DataFrame:
+    """Each log partition's watermark after every poll batch of 500 records."""
     return windows.partition_watermark(_log(spark, base))
 
 
 def published_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Window totals that their own partition's final watermark has passed."""
     return windows.closed_windows(decoded_transactions(spark, base))
 
 
 def late_flagged_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Published windows with the late events that corrected them."""
     return windows.late_flag(_log(spark, base))
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
+    """Audit rows (time, partition, raw payload) for every late payment event."""
     return windows.late_event_audit(_log(spark, base))
 
 
@@ -69,30 +77,37 @@ def merged_aggregates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kpis_today(spark: SparkSession, base: str) -> DataFrame:
+    """Today's GMV, transaction count and exact number of active merchants."""
     return dashboard.kpis_today(current_aggregates(spark, base), DASHBOARD_AS_OF)
 
 
 def late_corrections_today(spark: SparkSession, base: str) -> DataFrame:
+    """Count of today's aggregate rows corrected by late data, with a badge status."""
     return dashboard.late_corrections_today(current_aggregates(spark, base), DASHBOARD_AS_OF)
 
 
 def gmv_hourly_trend(spark: SparkSession, base: str) -> DataFrame:
+    """GMV per hour over the trailing 24 hours, for the trend chart."""
     return dashboard.gmv_hourly_trend(current_aggregates(spark, base), DASHBOARD_AS_OF)
 
 
 def merchant_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily GMV and transactions of the drill-down merchant over its whole history."""
     return dashboard.merchant_daily(current_aggregates(spark, base), DRILL_DOWN_MERCHANT)
 
 
 def merchant_totals(spark: SparkSession, base: str) -> DataFrame:
+    """All-time transactions and amount per merchant, largest first."""
     return dashboard.merchant_totals(current_aggregates(spark, base))
 
 
 def top_merchants_today(spark: SparkSession, base: str) -> DataFrame:
+    """Today's top ten merchants by GMV, ranked."""
     return dashboard.top_merchants_today(current_aggregates(spark, base), DASHBOARD_AS_OF)
 
 
 def recent_windows(spark: SparkSession, base: str) -> DataFrame:
+    """Every current aggregate row, newest window first."""
     return dashboard.recent_windows(current_aggregates(spark, base))
 
 

@@ -71,6 +71,7 @@ def live_kpis(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ledger_sync(spark: SparkSession, base: str) -> DataFrame:
+    """Keep a copy of the ledger table current from its change stream."""
     run = new_run_dir(spark, "cdc_table_sync")
     snapshot = cdc.cdc_snapshot(read_table(spark, base, "ledger_rows"), SNAPSHOT_SCN, SNAPSHOT_TS)
     ledger_job.start(spark, _stream(spark, base, "ledger_cdc", LOG_SCHEMA), snapshot, f"{run}/store",
@@ -79,6 +80,7 @@ def ledger_sync(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unified_events(spark: SparkSession, base: str) -> DataFrame:
+    """Card, core-banking and app feeds merged continuously, redeliveries dropped."""
     run = new_run_dir(spark, "streaming_channel_union")
     stream = feed_jobs.unified_stream(
         _stream(spark, base, "card_feed"), _stream(spark, base, "core_feed"), _stream(spark, base, "app_feed")
@@ -88,6 +90,7 @@ def unified_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def hourly_sales(spark: SparkSession, base: str) -> DataFrame:
+    """Per-merchant hourly sales kept current from the card feed as it arrives."""
     run = new_run_dir(spark, "streaming_merchant_hourly_sales")
     feed_jobs.start_hourly_sales(spark, feed_jobs.hourly_sales_stream(_stream(spark, base, "card_feed")),
                                  f"{run}/store", f"{run}/checkpoint", available_now=True).awaitTermination()
@@ -126,26 +129,31 @@ WITHDRAWAL_RULE = rules.IncrementalRule(
 
 
 def velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The ATM velocity rule run continuously over the card feed."""
     return _run_rule(spark, base, "card_feed", "streaming_fraud_velocity", VELOCITY_RULE,
                      "auth_id string, customer_id bigint, event_ts timestamp, withdrawals bigint, countries bigint")
 
 
 def structuring_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The structuring rule run continuously over core-banking postings."""
     return _run_rule(spark, base, "core_feed", "streaming_aml_structuring", STRUCTURING_RULE,
                      "txn_ref string, customer_id bigint, booked_at timestamp, deposits bigint, deposit_total decimal(28,2)")
 
 
 def rapid_movement_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The rapid-movement rule run continuously over core-banking postings."""
     return _run_rule(spark, base, "core_feed", "streaming_aml_rapid_movement", RAPID_RULE,
                      "txn_ref string, customer_id bigint, booked_at timestamp, amount_in decimal(18,2), amount_out decimal(28,2)")
 
 
 def withdrawal_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """The abnormal-withdrawal rule run continuously over the card feed."""
     return _run_rule(spark, base, "card_feed", "streaming_abnormal_withdrawal", WITHDRAWAL_RULE,
                      "auth_id string, customer_id bigint, event_ts timestamp, amount decimal(18,2), prior_mean double")
 
 
 def authorization_decisions(spark: SparkSession, base: str) -> DataFrame:
+    """Authorisation scoring run continuously over the card feed."""
     holders = read_table(spark, base, "account_holders")
     rule = rules.IncrementalRule(
         id_col="auth_id", prepare=fraud.authorization_input,

@@ -23,10 +23,12 @@ def _read(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def drained(spark: SparkSession, base: str, partitions: list[int] | None = None) -> DataFrame:
+    """Everything the payment topic holds now, optionally only some partitions."""
     return topics.topic_drain(_read(spark, base, "txn_log"), PAYMENT_TOPIC, partitions)
 
 
 def resumed(spark: SparkSession, base: str) -> DataFrame:
+    """Payment-topic records from each partition's stored next offset on."""
     return topics.topic_resume(_read(spark, base, "txn_log"), _read(spark, base, "offset_store"), PAYMENT_TOPIC)
 
 
@@ -40,15 +42,18 @@ def updated_offsets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def lag(spark: SparkSession, base: str) -> DataFrame:
+    """Stored offset, log end and lag per partition of the payment topic."""
     return topics.consumer_lag(_read(spark, base, "txn_log"), _read(spark, base, "offset_store"), PAYMENT_TOPIC)
 
 
 def counts(spark: SparkSession, base: str) -> DataFrame:
+    """Records per partition of the payment topic; known empty partitions report 0."""
     known = _read(spark, base, "offset_store").filter(F.col("topic") == F.lit(PAYMENT_TOPIC))
     return topics.partition_counts(_read(spark, base, "txn_log"), PAYMENT_TOPIC, known)
 
 
 def compacted(spark: SparkSession, base: str) -> DataFrame:
+    """Compacted view of the ledger change log: last value per key, deletes removed."""
     return topics.latest_by_key(_read(spark, base, "ledger_cdc"))
 
 
@@ -61,6 +66,7 @@ def published(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Text-log lines split at the first ':' into key and value."""
     log = _read(spark, base, "line_log").filter(F.col("topic") == F.lit("demo.lines"))
     return lines.keyed_line_split(log)
 
