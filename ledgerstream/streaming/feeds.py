@@ -62,6 +62,7 @@ def hourly_sales_stream(card: DataFrame) -> DataFrame:
 def start_hourly_sales(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                        available_now: bool = False, every: str = "10 seconds") -> StreamingQuery:
     store = BatchStore(spark, root)
+    store.bind(checkpoint)
 
     def upsert(df: DataFrame, batch_id: int) -> None:
         if not store.is_committed(batch_id):

@@ -70,6 +70,7 @@ def start(
     every: str = "10 seconds",
 ) -> StreamingQuery:
     store = BatchStore(spark, root)
+    store.bind(checkpoint)
     load_snapshot(store, snapshot_events)
     tables = tables or ["BANK.TRANSACTIONS"]
     writer = stream.writeStream.foreachBatch(

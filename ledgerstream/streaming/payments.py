@@ -157,6 +157,7 @@ def start(
     """Start the continuous aggregation; with ``dashboard_tables`` the dashboard
     result tables are rewritten after every commit (``every`` sets the cadence)."""
     store = BatchStore(spark, root)
+    store.bind(checkpoint)
 
     def run(df: DataFrame, batch_id: int) -> None:
         process_batch(store, df, batch_id, offsets, compact_every=compact_every)

@@ -130,6 +130,7 @@ def start(
 ) -> StreamingQuery:
     """Start the continuous rule; ``available_now`` drains what exists and stops."""
     store = BatchStore(spark, root)
+    store.bind(checkpoint)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: process_batch(store, rule, df, bid, compact_every)
     ).option(

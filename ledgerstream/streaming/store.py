@@ -52,6 +52,20 @@ class BatchStore:
             return True
         return False
 
+    def bind(self, checkpoint: str) -> None:
+        """Tie the store to one streaming checkpoint, and refuse another.
+
+        Batch ids restart at 0 with a new checkpoint; with the old store they
+        would be taken for batches already committed and skipped.
+        """
+        marker = self.path("_checkpoint")
+        if self.exists(marker):
+            bound = self.spark.read.parquet(marker).first().checkpoint
+            if bound != checkpoint:
+                raise RuntimeError(f"store {self.root} belongs to checkpoint {bound}, not {checkpoint}")
+            return
+        self.spark.createDataFrame([(checkpoint,)], "checkpoint string").write.mode("overwrite").parquet(marker)
+
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
