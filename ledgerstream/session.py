@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs assume.  UTC makes dates, hours and days of the week
 # independent of the machine; AQE coalesces small shuffles and splits skewed
@@ -51,15 +52,17 @@ def work_dir(spark: SparkSession) -> str:
 
     Taken from ``spark.checkpoint.dir`` (or a folder set earlier with
     ``setCheckpointDir``); on a cluster it must name storage every executor
-    can reach.  Only when the session has none (a local run or a test) does
-    this create a private folder and register it as the checkpoint folder, so
-    later calls agree.
+    can reach, and a session without one raises an error.  Only a local session
+    gets a private folder, registered as the checkpoint folder, so that later
+    calls agree.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = sc.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerstream-"))
         configured = sc.getCheckpointDir()
     return configured.rstrip("/")
@@ -69,3 +72,9 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder under the work folder for one job run."""
     # Spark creates the folder on first write, on whatever filesystem it names
     return f"{work_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, written once to the shared checkpoint folder, so that lost executors lose nothing."""
+    work_dir(df.sparkSession)
+    return df.checkpoint()
