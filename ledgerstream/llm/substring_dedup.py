@@ -53,35 +53,67 @@ def index_places(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _entries(docs: DataFrame, bits: int) -> DataFrame:
+    """All entries of the index: key, a hash of the bytes in reach within the text, id and place."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for row, data, offsets in T.chunks(batch.column(1)):
                 places = index_places(data, offsets)
                 owner = np.searchsorted(offsets, places, "right") - 1
+                starts = np.maximum(places - CHOICES + 1, offsets[owner])
+                reach = T.span_hashes(data, starts, np.minimum(places + LENGTH, offsets[owner + 1]))
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(_keys(data, places, bits)), pa.array(ids[row + owner]),
-                    pa.array((places - offsets[owner]).astype(np.int32))], ["key", "id", "place"])
+                    pa.array(_keys(data, places, bits)), pa.array(T.mix(reach + (places - starts).astype(np.uint64)).view(np.int64)),
+                    pa.array(ids[row + owner]), pa.array((places - offsets[owner]).astype(np.int32))], ["key", "reach", "id", "place"])
 
-    return docs.mapInArrow(scan, "key long, id long, place int")
+    return docs.mapInArrow(scan, "key long, reach long, id long, place int")
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of entries in order of key and id, those whose key is in several documents."""
-    held, known = None, None  # entries of the last key while only one document has it; the last key with several
+    """Of entries in order of key, reach and id: those repeated in full, and those to compare in part.
+
+    An entry whose whole reach occurs under a smaller id is ``whole``.  Of the others, those that share
+    their key with another reach are left to compare.
+    """
+    last = None  # key, reach, smallest id with both, and whether the key has had several reaches
+    held = []  # entries not whole of the last key, while it has had one reach
     for batch in batches:
-        if held is not None:
-            batch = pa.concat_batches([held, batch])
         if not batch.num_rows:
             continue
-        key, ids = (batch.column(k).to_numpy() for k in (0, 1))
-        starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        ends = np.append(starts[1:], len(key))
-        several = ids[starts] != ids[ends - 1]
-        several[0] |= key[0] == known
-        known = key[-1] if several[-1] else None
-        held = None if several[-1] else batch.slice(int(starts[-1]))
-        yield batch.filter(pa.array(np.repeat(several, ends - starts))).select([1, 2])
+        key, reach, ids, place = (batch.column(k).to_numpy() for k in range(4))
+        new_key = np.concatenate([[True], key[1:] != key[:-1]])
+        new_reach = new_key | np.concatenate([[True], reach[1:] != reach[:-1]])
+        smallest = ids[new_reach]
+        several = np.add.reduceat(new_reach.astype(np.int64), np.flatnonzero(new_key)) > 1
+        if last and key[0] == last[0]:
+            if reach[0] == last[1]:
+                smallest[0] = last[2]
+            several[0] |= last[3] or reach[0] != last[1]
+            out = held if several[0] else []
+            held = [] if several[0] or several.size > 1 else held
+        else:
+            out, held = [], []
+        whole = ids > smallest[np.cumsum(new_reach) - 1]
+        group = np.cumsum(new_key) - 1
+        out = [*out, (ids[whole], place[whole], True), *[(ids[k], place[k], False) for k in [~whole & several[group]]]]
+        if not several[-1]:
+            rest = ~whole & (group == group[-1])
+            held = [*held, (ids[rest], place[rest], False)]
+        last = key[-1], reach[-1], smallest[-1], several[-1]
+        yield pa.RecordBatch.from_arrays([
+            pa.array(np.concatenate([o[0] for o in out])), pa.array(np.concatenate([o[1] for o in out])),
+            pa.array(np.concatenate([np.full(len(o[0]), o[2]) for o in out]))], ["id", "place", "whole"])
+
+
+def _whole_spans(places: pa.Array) -> pa.Array:
+    """Merged spans in reach of the places of each text."""
+    rows = []
+    for own in places:
+        at = np.sort(own.values.to_numpy())
+        breaks = np.flatnonzero(at[1:] - CHOICES + 1 > at[:-1] + LENGTH)
+        starts, ends = at[np.concatenate([[0], breaks + 1])], at[np.concatenate([breaks, [-1]])]
+        rows.append([{"start": max(0, a - CHOICES + 1), "end": b + LENGTH} for a, b in zip(starts.tolist(), ends.tolist())])
+    return pa.array(rows, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
 def _surroundings(bits: int):
@@ -135,18 +167,23 @@ def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def find_repeated_bytes(docs: DataFrame) -> DataFrame:
     """Spans of each document covered by strings of LENGTH bytes that also start in one with a smaller id.
 
-    Returns id and spans, an array of start and end in the UTF-8 text; spans may overlap.  Documents
+    Returns id and spans, an array of start and end in the UTF-8 text; spans may overlap, and end beyond it.  Documents
     without an id or a text take no part.  Strings are judged on the texts as they are.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(62, max(24, math.ceil(math.log2(size + 1)) + 3))  # few equal keys by chance
-    shared = _entries(texts, bits).repartition("key").sortWithinPartitions("key", "id").mapInArrow(_shared, "id long, place int")
-    places = checkpointed(shared.groupBy("id").agg(F.collect_set("place").alias("places")))
-    entries = _joined(texts, places, "places", "inner").select("id", F.explode(_surroundings(bits)("text", "places")).alias("e"))
+    shared = _entries(texts, bits).repartition("key").sortWithinPartitions("key", "reach", "id").mapInArrow(
+        _shared, "id long, place int, whole boolean")
+    places = checkpointed(shared.groupBy("id").agg(
+        F.collect_list(F.when(F.col("whole"), F.col("place"))).alias("whole"),
+        F.collect_list(F.when(~F.col("whole"), F.col("place"))).alias("places")))
+    entries = _joined(texts, places.where(F.size("places") > 0).select("id", "places"), "places", "inner").select(
+        "id", F.explode(_surroundings(bits)("text", "places")).alias("e"))
     found = entries.select("e.key", "id", "e.place", "e.around").repartition("key").sortWithinPartitions("key", "id").mapInArrow(
         _matches, "id long, start int, end int")
-    return found.groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    whole = places.where(F.size("whole") > 0).select("id", F.inline(F.arrow_udf(_whole_spans, "array<struct<start:int,end:int>>")("whole")))
+    return found.unionByName(whole).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
 
 
 def _joined(texts: DataFrame, lists: DataFrame, column: str, how: str) -> DataFrame:
@@ -162,6 +199,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
             continue
         data, kept, removed, at = text.as_py().encode(), [], [], 0
         for span in own.as_py():
+            span["end"] = min(span["end"], len(data))
             if removed and span["start"] <= removed[-1]["end"]:
                 removed[-1]["end"] = max(removed[-1]["end"], span["end"])
             else:
