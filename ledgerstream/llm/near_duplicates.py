@@ -17,6 +17,8 @@ from ledgerstream.session import checkpointed
 BAND_ROWS, MISSED = 5, 1e-6
 #: Ids of documents to compare are broadcast up to this number (24 MB); beyond, documents are joined by shuffling.
 BROADCAST_IDS = 1_000_000
+#: Once the sets not yet linked form at most this many pairs for each place in a bucket, all are compared at once.
+PAIRS_PER_MEMBER = 20
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 
@@ -99,8 +101,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Equal sets are first reduced to one.  In each bucket of equal bands, every set is compared in full
     with a few chosen ones, which then leave the bucket; buckets whose sets are all linked are done.
-    The number chosen doubles each round, so that no link within a bucket is lost, while copies and
-    near copies are never paired with each other.
+    The number chosen doubles each round until the sets not yet linked form few pairs, which are all
+    compared.  So no link within a bucket is lost, while copies and linked documents are not paired.
     """
     signed = checkpointed(docs.select("doc_id", _signatures(shingle_words, band_count(percent)).alias("s")).select("doc_id", "s.*"))
     first = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
@@ -118,11 +120,15 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     while True:
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
             labels, F.col("doc_id") == F.col("node"), "left").select("doc_id", "bucket", F.coalesce("component", "doc_id").alias("label"))
-        open_buckets = labelled.groupBy("bucket").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b").select("bucket")
-        labelled = checkpointed(labelled.join(open_buckets, "bucket"))
-        if labelled.isEmpty():
+        sizes = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
+            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"))
+        labelled = checkpointed(labelled.join(sizes.where("n * n > linked"), "bucket"))
+        n, unlinked = labelled.agg(F.count("*"), F.sum("n") - F.sum(F.col("linked") / F.col("n"))).first()
+        if not n:
             break
-        chosen = labelled.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
+        last = unlinked <= PAIRS_PER_MEMBER * n
+        chosen = labelled.select("bucket", F.struct("doc_id", "label").alias("chosen")) if last else labelled.groupBy(
+            "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
             F.min(F.struct("doc_id", "label")).alias("chosen")).select("bucket", "chosen")
         pairs = labelled.join(chosen, "bucket").where("label <> chosen.label").select(
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
@@ -132,6 +138,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
             F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
         links = checkpointed(found if links is None else links.unionByName(found))
         labels = connected_components(links)
+        if last:
+            break
         members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
             "doc_id", "bucket")
         width *= 2
