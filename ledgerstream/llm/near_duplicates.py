@@ -18,7 +18,9 @@ BAND_ROWS, MISSED = 5, 1e-6
 #: Ids of documents to compare are broadcast up to this number (24 MB); beyond, documents are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 #: Once the sets not yet linked form at most this many pairs for each place in a bucket, all are compared at once.
-PAIRS_PER_MEMBER = 20
+PAIRS_PER_MEMBER = 64
+#: Documents compared with each other travel together, in blocks of about this many.
+BLOCK = 64
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 
@@ -58,8 +60,8 @@ def sketch(members: np.ndarray, bins: int) -> np.ndarray:
         np.minimum.at(filled, (((drawn & _LOW) * np.uint64(bins)) >> _32).astype(np.int64).ravel(), values.ravel())
         at += len(rounds)
     for j in np.flatnonzero(filled == np.iinfo(np.uint64).max):
-        own = np.uint64(bins + int(j))
-        filled[j] = (own << _32) | (T.mix(members ^ T.mix(own + np.uint64(1))).min() >> _32)
+        own = np.array([bins + j], np.uint64)
+        filled[j] = (own[0] << _32) | (T.mix(members ^ T.mix(own + np.uint64(1))).min() >> _32)
     return filled
 
 
@@ -81,7 +83,7 @@ def _signatures(size: int, bands: int) -> Column:
 
 
 def _sets(size: int) -> Column:
-    return F.arrow_udf(lambda texts: pa.array([s.view(np.int64) for s in shingle_sets(texts, size)], pa.list_(pa.int64())),
+    return F.arrow_udf(lambda texts: pa.array([np.sort(s.view(np.int64)) for s in shingle_sets(texts, size)], pa.list_(pa.int64())),
                        "array<long>")(F.col("text").cast("string"))
 
 
@@ -90,6 +92,47 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
+def _blocks(members: DataFrame) -> DataFrame:
+    """A block for each document, shared by those that meet the same first document in a bucket.
+
+    Large groups are split and small ones put together, to about BLOCK documents.
+    """
+    homes = members.groupBy("doc_id").agg(F.min("low").alias("home"))
+    sizes = homes.groupBy("home").agg(F.count("*").alias("n"))
+    few = (F.sum("n") / BLOCK + 1).cast("long")
+    total = sizes.agg(few).first()[0] or 1
+    part = F.when(F.col("n") > BLOCK, F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)))).otherwise(
+        F.pmod(F.xxhash64("home"), F.lit(total)))
+    return homes.join(sizes, "home").select("doc_id", part.alias("block"))
+
+
+def _linked(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are alike enough.  A set travels once for each pair of blocks, not for each pair."""
+    one, other = (blocks.select(F.col("doc_id").alias(c), F.col("block").alias(f"block_{c}")) for c in "ab")
+    keyed = pairs.join(one, "a").join(other, "b").select(F.xxhash64(
+        F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("key"), "a", "b")
+    needed = keyed.select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id").select(
+        F.col("key").alias("held_key"), "doc_id", "set")
+
+    def compare(rows: pa.Table, held: pa.Table) -> pa.Table:
+        own = {}
+        for batch in held.select(["doc_id", "set"]).to_batches():
+            for doc, members in zip(batch.column(0).to_pylist(), batch.column(1)):
+                own[doc] = members.values.to_numpy()
+        keep = []
+        for a, b in zip(rows["a"].to_pylist(), rows["b"].to_pylist()):
+            x, y = sorted((own[a], own[b]), key=len)
+            alike = 100 * len(x) >= percent * len(y)
+            if alike:
+                common = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum())
+                alike = 100 * common >= percent * (len(x) + len(y) - common)
+            keep.append(alike)
+        return rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    return keyed.groupBy("key").cogroup(needed.groupBy("held_key")).applyInArrow(compare, f"a {kind}, b {kind}")
+
+
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -101,7 +144,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Equal sets are first reduced to one.  In each bucket of equal bands, every set is compared in full
     with a few chosen ones, which then leave the bucket; buckets whose sets are all linked are done.
-    The number chosen doubles each round until the sets not yet linked form few pairs, which are all
+    The number chosen grows each round until the sets not yet linked form few pairs, which are all
     compared.  So no link within a bucket is lost, while copies and linked documents are not paired.
     """
     signed = checkpointed(docs.select("doc_id", _signatures(shingle_words, band_count(percent)).alias("s")).select("doc_id", "s.*"))
@@ -110,10 +153,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     distinct = signed.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     members = distinct.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = checkpointed(members.join(shared.select("band", "key"), ["band", "key"]).select(
-        "doc_id", F.xxhash64("band", "key").alias("bucket")))
-    ids = members.select("doc_id").distinct()
-    sets = checkpointed(_with_ids(docs.select("doc_id", "text"), ids, "left_semi").select("doc_id", _sets(shingle_words).alias("set")))
+    members = checkpointed(members.join(shared.select("band", "key", "low"), ["band", "key"]).select(
+        "doc_id", F.xxhash64("band", "key").alias("bucket"), "low"))
+    blocks = checkpointed(_blocks(members))
+    sets = checkpointed(_with_ids(docs.select("doc_id", "text"), blocks.select("doc_id"), "left_semi").select(
+        "doc_id", _sets(shingle_words).alias("set")))
 
     labels = links = None
     width = 1
@@ -132,17 +176,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
             F.min(F.struct("doc_id", "label")).alias("chosen")).select("bucket", "chosen")
         pairs = labelled.join(chosen, "bucket").where("label <> chosen.label").select(
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
-        found = pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("set").alias("x")), "a").join(
-            sets.select(F.col("doc_id").alias("b"), F.col("set").alias("y")), "b").withColumn(
-            "common", F.size(F.array_intersect("x", "y"))).where(
-            F.col("common") * 100 >= percent * (F.size("x") + F.size("y") - F.col("common"))).select("a", "b")
+        found = _linked(pairs, blocks, sets, percent)
         links = checkpointed(found if links is None else links.unionByName(found))
         labels = connected_components(links)
         if last:
             break
         members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
             "doc_id", "bucket")
-        width *= 2
+        width *= 8
     component = F.col("first_id")
     if labels is not None:
         same = same.join(labels, F.col("first_id") == F.col("node"), "left")
