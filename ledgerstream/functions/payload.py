@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An epoch-seconds value written as text: digits only.
 DIGITS_TEXT = r"^[0-9]+$"
+# The first and last second of the years 1 to 9999.
+TIMESTAMP_SECONDS = (-62_135_596_800, 253_402_300_799)
 # VARIANT type names that hold a JSON number.
 NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
@@ -31,8 +33,9 @@ def parse_object(text: Column) -> Column:
 
 
 def is_object(text: Column, doc: Column) -> Column:
-    """The text parsed as JSON and is an object: valid JSON starting with '{' is one."""
-    return doc.isNotNull() & F.coalesce(text.rlike(r"^\s*\{"), F.lit(False))
+    """The text is one JSON object and nothing else, so that it makes an array of one element."""
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return doc.isNotNull() & F.coalesce(text.rlike(r"(?s)^\s*\{.*\}\s*$") & alone, F.lit(False))
 
 
 def field(doc: Column, name: str) -> Column:
@@ -68,8 +71,12 @@ def decimal_number(value: Column, value_kind: Column) -> Column:
 
 
 def epoch_seconds(value: Column, value_kind: Column) -> Column:
-    """Whole epoch seconds of a JSON number (fraction dropped) or a digit string, else NULL."""
+    """Whole epoch seconds of a JSON number (fraction dropped) or a digit string.
+
+    NULL for anything else, and for times outside the years 1 to 9999, such as nanoseconds.
+    """
     text = as_text(value)
-    number = F.when(value_kind.rlike(NUMBER_KINDS), text.try_cast("decimal(38,6)").try_cast("bigint"))
+    number = F.when(value_kind.rlike(NUMBER_KINDS), text.try_cast("decimal(38,18)").try_cast("bigint"))
     digits = F.when((value_kind == F.lit("STRING")) & text.rlike(DIGITS_TEXT), text.try_cast("bigint"))
-    return F.coalesce(number, digits)
+    seconds = F.coalesce(number, digits)
+    return F.when(seconds.between(*TIMESTAMP_SECONDS), seconds)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstream.functions.components import connected_components
 from ledgerstream.functions.timebuckets import BUCKET_COL, bucketed, owners
 from ledgerstream.operators.feeds import postings
 
@@ -89,7 +90,7 @@ def aml_rapid_movement(core_feed: DataFrame, min_in: float = 500.0, ratio: float
 
 def aml_mule_accounts(core_feed: DataFrame, min_senders: int = 5, ratio: float = 0.8) -> DataFrame:
     """Customer-weeks (Monday start, UTC) with many distinct senders and most money passed on."""
-    rows = postings(core_feed).filter(F.col("txn_code").isin(["TRANSFER_IN", *OUTFLOW_CODES]))
+    rows = postings(core_feed.filter(F.col("txn_code").isin(["TRANSFER_IN", *OUTFLOW_CODES])))
     inflow = F.col("txn_code") == F.lit("TRANSFER_IN")
     weekly = rows.groupBy("customer_id", F.to_date(F.date_trunc("week", "booked_at")).alias("week_start")).agg(
         F.count_distinct(F.when(inflow, F.col("counterparty_id"))).alias("senders"),
@@ -125,37 +126,15 @@ def transfer_rings(
     """Connected groups of at least ``min_size`` customers linked by transfers out of at
     least ``min_amount``; ``ring_id`` is the smallest customer id of the group.
 
-    Components come from iterative minimum-label propagation over the edge
-    table: each round, customers whose label dropped in the round before offer
-    it to their neighbours, and every customer keeps the smallest label seen,
-    until no label changes.  Each round's labels are written with
-    ``checkpoint()`` to the session's checkpoint folder, which cuts lineage
-    and survives the loss of an executor.
+    The feed is read once; each round then joins the links with themselves, which about halves
+    the length of chains.
     """
     links = core_feed.filter(
         (F.col("txn_code") == F.lit("TRANSFER_OUT")) & F.col("counterparty_id").isNotNull()
         & (F.col("amount") >= F.lit(min_amount)) & (F.col("customer_id") != F.col("counterparty_id"))
     ).select(F.col("customer_id").alias("a"), F.col("counterparty_id").alias("b"))
-    edges = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label"))
-    spark: SparkSession = core_feed.sparkSession
-    from ledgerstream.session import work_dir
-
-    work_dir(spark)
-    # semi-naive rounds: only customers whose label dropped last round offer it to neighbours
-    frontier = labels
-    while True:
-        offered = edges.join(frontier.withColumnRenamed("node", "a"), "a").groupBy(F.col("b").alias("node")).agg(
-            F.min("label").alias("offer")
-        )
-        updated = labels.join(offered, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint(eager=True)
-        labels = updated.select("node", "label")
-        frontier = updated.filter("changed").select("node", "label")
-        if frontier.limit(1).count() == 0:
-            break
+    others = connected_components(links).withColumnRenamed("component", "label")
+    labels = others.unionByName(others.select(F.col("label").alias("node"), "label").distinct())
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("ring_size"))
     return labels.join(sizes, "label").filter(F.col("ring_size") >= min_size).select(
         F.col("node").cast("bigint").alias("customer_id"), F.col("label").cast("bigint").alias("ring_id"),

@@ -32,8 +32,9 @@ def daily_series(card_feed: DataFrame, first_day: dt.date, last_day: dt.date) ->
     Days without sales count 0.  Columns: ``merchant_id, day, txn_count, sales, day_no``
     where ``day_no`` counts the merchant's days from 0.
     """
-    sales = merchant_sales(card_feed).withColumn("day", F.to_date("event_ts"))
-    sales = sales.filter((F.col("day") >= F.lit(first_day)) & (F.col("day") <= F.lit(last_day)))
+    after = F.lit(last_day + dt.timedelta(days=1)).cast("timestamp")
+    within = (F.col("event_ts") >= F.lit(first_day).cast("timestamp")) & (F.col("event_ts") < after)
+    sales = merchant_sales(card_feed.filter(within)).withColumn("day", F.to_date("event_ts"))
     per_day = sales.groupBy("merchant_id", "day").agg(
         F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("sales")
     )
@@ -86,7 +87,7 @@ def merchant_health(card_feed: DataFrame, as_of: dt.datetime, ratio: float = 0.7
     end = utc(as_of)
     mid, start = end - dt.timedelta(days=7), end - dt.timedelta(days=14)
     ts = F.col("event_ts")
-    recent = merchant_sales(card_feed).filter((ts >= ts_lit(start)) & (ts < ts_lit(end)))
+    recent = merchant_sales(card_feed.filter((ts >= ts_lit(start)) & (ts < ts_lit(end))))
     weeks = recent.groupBy("merchant_id").agg(
         F.sum(F.when(ts >= ts_lit(mid), F.col("amount")).otherwise(F.lit(0))).cast("decimal(28,2)").alias("last_week_sales"),
         F.sum(F.when(ts < ts_lit(mid), F.col("amount")).otherwise(F.lit(0))).cast("decimal(28,2)").alias("prev_week_sales"),
@@ -200,8 +201,8 @@ def merchant_gmv_forecast(
     """Next ``horizon`` days of card sales per merchant: the mean of the same weekday
     over the last ``weeks`` weeks, scaled by the recent trend.
 
-    The trend is the last 14 days' sales over the 14 days before them
-    (bounded to [0.5, 2]); a merchant with no sales in the window forecasts 0.
+    The trend is the last 14 days' sales over the 14 days before them, so that a
+    merchant that has stopped selling forecasts 0; without earlier sales it is 1.
     Rows: ``merchant_id, forecast_date, forecast_sales, weekday_mean, trend``.
     """
     series = daily_series(card_feed, first_day, last_day)
@@ -218,7 +219,7 @@ def merchant_gmv_forecast(
                      F.col("sales").cast("double")).otherwise(0.0)).alias("prior"),
     ).select(
         "merchant_id",
-        F.when(F.col("prior") > 0, F.least(F.lit(2.0), F.greatest(F.lit(0.5), F.col("recent") / F.col("prior"))))
+        F.when(F.col("prior") > 0, F.col("recent") / F.col("prior"))
         .otherwise(F.lit(1.0)).alias("trend"),
     )
     days = trend.select(

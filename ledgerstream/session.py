@@ -43,7 +43,8 @@ def build_session(
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Pin the session zone: every date, hour and week in the library is UTC."""
+    """Pin the session zone, as every date, hour and week in the library is UTC, and read repeated JSON keys."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last one counts
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 

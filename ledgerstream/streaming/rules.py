@@ -5,9 +5,9 @@ result of rows seen earlier.  For each micro-batch the job
 
 1. keeps the batch's rows not seen before (by record id) and stores them as
    history;
-2. finds, per customer, the time range whose results the new rows can change
-   (``[min - lookahead, max + lookback]``), loads the stored history around
-   it, and rescores only that range with the batch rule's own scoring;
+2. finds, per customer and week of new rows, the time range whose results these
+   can change (``[min - lookahead, max + lookback]``), loads the stored history
+   around it, and rescores only these ranges with the batch rule's own scoring;
 3. stores the rescored rows as a new version and commits the batch.
 
 The result table is the latest version per record id that fires.  Stored
@@ -91,15 +91,14 @@ def process_batch(store: BatchStore, rule: IncrementalRule, batch: DataFrame, ba
         needed = sorted({w + k for w in weeks for k in range(-span, span + 1)})
         recent = None if history is None else history.filter(F.col("event_week").isin(needed)).drop("batch_id")
         rows = fresh if recent is None else recent.unionByName(fresh)
-        ranges = fresh.groupBy("customer_id").agg(
+        ranges = fresh.groupBy("customer_id", F.col("event_week").alias("_week")).agg(
             (F.min("_t") - F.lit(ahead)).alias("_lo"), (F.max("_t") + F.lit(back)).alias("_hi")
         )
-        context = rows.join(ranges, "customer_id").filter(
-            F.col("_t").between(F.col("_lo") - F.lit(back), F.col("_hi") + F.lit(ahead))
-        ).drop("_lo", "_hi", "event_week")
-        rescored = rule.score(context).join(ranges, "customer_id").filter(
-            F.col("_t").between(F.col("_lo"), F.col("_hi"))
-        )
+        ranges = ranges.withColumnRenamed("customer_id", "_customer")
+        own = F.col("customer_id") == F.col("_customer")
+        context = rows.join(ranges, own & F.col("_t").between(
+            F.col("_lo") - F.lit(back), F.col("_hi") + F.lit(ahead)), "left_semi").drop("event_week")
+        rescored = rule.score(context).join(ranges, own & F.col("_t").between(F.col("_lo"), F.col("_hi")), "left_semi")
     store.write(batch_id, "results", rescored.select(rule.id_col, *rule.outputs, "fires"))
     store.commit(batch_id)
     prepared.unpersist()
