@@ -152,9 +152,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     same = signed.select("doc_id", "n_shingles", "content").join(first, "content", "left").drop("content")
     distinct = signed.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
     members = distinct.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    members = checkpointed(members.join(shared.select("band", "key", "low"), ["band", "key"]).select(
-        "doc_id", "size", F.xxhash64("band", "key").alias("bucket"), "low"))
+    shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
+    members = checkpointed(members.join(shared.select("band", "key", "low", "n"), ["band", "key"]).select(
+        "doc_id", "size", F.xxhash64("band", "key").alias("bucket"), "low", "n"))
+    # the document that meets most others comes first: of near copies, the one that they were made from
+    members = members.drop("n").join(members.groupBy("doc_id").agg((-F.sum("n")).alias("order")), "doc_id")
     blocks = checkpointed(_blocks(members))
     sets = checkpointed(_with_ids(docs.select("doc_id", "text"), blocks.select("doc_id"), "left_semi").select(
         "doc_id", _sets(shingle_words).alias("set")))
@@ -164,7 +166,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     while True:
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
             labels, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id", "size", "bucket", F.coalesce("component", "doc_id").alias("label"))
+            "doc_id", "size", "order", "bucket", F.coalesce("component", "doc_id").alias("label"))
         sizes = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"))
         labelled = checkpointed(labelled.join(sizes.where("n * n > linked"), "bucket"))
@@ -174,7 +176,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         last = labels is not None and unlinked <= PAIRS_PER_MEMBER * n
         chosen = labelled.select("bucket", F.struct("doc_id", "label", "size").alias("chosen")) if last else labelled.groupBy(
             "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
-            F.min(F.struct("doc_id", "label", "size")).alias("chosen")).select("bucket", "chosen")
+            F.min(F.struct("order", "doc_id", "label", "size")).alias("chosen")).select("bucket", "chosen")
         pairs = labelled.join(chosen, "bucket").where(F.expr(
             f"label <> chosen.label and 100 * least(size, chosen.size) >= {percent} * greatest(size, chosen.size)")).select(
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
@@ -184,7 +186,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         if last:
             break
         members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
-            "doc_id", "size", "bucket")
+            "doc_id", "size", "order", "bucket")
         width *= 8
     component = F.col("first_id")
     if labels is not None:
