@@ -21,6 +21,8 @@ BROADCAST_IDS = 1_000_000
 PAIRS_PER_MEMBER = 64
 #: Documents compared with each other travel together, in blocks of about this many.
 BLOCK = 64
+#: 64-bit words of the parity bitmap of a set.
+PARITY_WORDS = 8
 _LOW = np.uint64(0xFFFFFFFF)
 _32 = np.uint64(32)
 
@@ -65,8 +67,21 @@ def sketch(members: np.ndarray, bins: int) -> np.ndarray:
     return filled
 
 
+def parity(members: np.ndarray) -> np.ndarray:
+    """A bitmap in which every member flips one bit: two sets differ in at least as many members as their bitmaps in bits."""
+    flips = np.bincount((members & np.uint64(64 * PARITY_WORDS - 1)).astype(np.int64), minlength=64 * PARITY_WORDS)
+    return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
+
+
+def _may_link(percent: int) -> str:
+    """SQL condition that no linked pair fails: ``size`` and ``parity`` against those of ``chosen``."""
+    differing = " + ".join(f"bit_count(parity[{i}] ^ chosen.parity[{i}])" for i in range(PARITY_WORDS))
+    return (f"100 * least(size, chosen.size) >= {percent} * greatest(size, chosen.size)"
+            f" and {100 + percent} * ({differing}) <= {100 - percent} * (size + chosen.size)")
+
+
 def _signatures(size: int, bands: int) -> Column:
-    kind = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
+    kind = pa.struct([("n_shingles", pa.int64()), ("content", pa.binary()), ("parity", pa.list_(pa.int64())), ("bands", pa.list_(pa.int64()))])
 
     def sign(texts: pa.Array) -> pa.Array:
         rows = []
@@ -76,10 +91,10 @@ def _signatures(size: int, bands: int) -> Column:
                 content = np.array([members.sum(), T.mix(members).sum()], np.uint64).tobytes()
                 values = T.mix(sketch(members, bands * BAND_ROWS)).reshape(bands, BAND_ROWS)
                 keys = T.mix((values * T._powers(0xD6E8FEB86659FD93, BAND_ROWS)).sum(axis=1)).view(np.int64)
-            rows.append({"n_shingles": len(members), "content": content, "bands": keys})
+            rows.append({"n_shingles": len(members), "content": content, "parity": parity(members), "bands": keys})
         return pa.array(rows, kind)
 
-    return F.arrow_udf(sign, "n_shingles long, content binary, bands array<long>")(F.col("text").cast("string"))
+    return F.arrow_udf(sign, "n_shingles long, content binary, parity array<long>, bands array<long>")(F.col("text").cast("string"))
 
 
 def _sets(size: int) -> Column:
@@ -146,15 +161,16 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     with a few chosen ones, which then leave the bucket; buckets whose sets are all linked are done.
     The number chosen grows each round until the sets not yet linked form few pairs, which are all
     compared.  So no link within a bucket is lost, while copies and linked documents are not paired.
+    Pairs whose sizes or parity bitmaps already show too many differences are left out before that.
     """
     signed = checkpointed(docs.select("doc_id", _signatures(shingle_words, band_count(percent)).alias("s")).select("doc_id", "s.*"))
     first = signed.where("content is not null").groupBy("content").agg(F.min("doc_id").alias("first_id"))
     same = signed.select("doc_id", "n_shingles", "content").join(first, "content", "left").drop("content")
     distinct = signed.join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    members = distinct.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("bands").alias("band", "key"))
+    members = distinct.select("doc_id", F.col("n_shingles").alias("size"), "parity", F.posexplode("bands").alias("band", "key"))
     shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
     members = checkpointed(members.join(shared.select("band", "key", "low", "n"), ["band", "key"]).select(
-        "doc_id", "size", F.xxhash64("band", "key").alias("bucket"), "low", "n"))
+        "doc_id", "size", "parity", F.xxhash64("band", "key").alias("bucket"), "low", "n"))
     # the document that meets most others comes first: of near copies, the one that they were made from
     members = members.drop("n").join(members.groupBy("doc_id").agg((-F.sum("n")).alias("order")), "doc_id")
     blocks = checkpointed(_blocks(members))
@@ -166,7 +182,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     while True:
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
             labels, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id", "size", "order", "bucket", F.coalesce("component", "doc_id").alias("label"))
+            "doc_id", "size", "parity", "order", "bucket", F.coalesce("component", "doc_id").alias("label"))
         sizes = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
             F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"))
         labelled = checkpointed(labelled.join(sizes.where("n * n > linked"), "bucket"))
@@ -174,11 +190,11 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         if not n:
             break
         last = labels is not None and unlinked <= PAIRS_PER_MEMBER * n
-        chosen = labelled.select("bucket", F.struct("doc_id", "label", "size").alias("chosen")) if last else labelled.groupBy(
+        chosen = labelled.select("bucket", F.struct("doc_id", "label", "size", "parity").alias("chosen")) if last else labelled.groupBy(
             "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
-            F.min(F.struct("order", "doc_id", "label", "size")).alias("chosen")).select("bucket", "chosen")
-        pairs = labelled.join(chosen, "bucket").where(F.expr(
-            f"label <> chosen.label and 100 * least(size, chosen.size) >= {percent} * greatest(size, chosen.size)")).select(
+            F.min(F.struct("order", "doc_id", "label", "size", "parity")).alias("chosen")).select("bucket", "chosen")
+        pairs = labelled.join(chosen, "bucket").where(
+            f"label <> chosen.label and {_may_link(percent)}").select(
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
         found = _linked(pairs, blocks, sets, percent)
         links = checkpointed(found if links is None else links.unionByName(found))
@@ -186,7 +202,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         if last:
             break
         members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
-            "doc_id", "size", "order", "bucket")
+            "doc_id", "size", "parity", "order", "bucket")
         width *= 8
     component = F.col("first_id")
     if labels is not None:

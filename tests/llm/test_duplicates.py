@@ -56,6 +56,12 @@ def test_near_duplicate_groups(spark, sample):
     assert any(not r.kept for r in rows)
 
 
+@given(st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)), st.sets(st.integers(0, 2**64 - 1)))
+def test_parity_never_counts_too_many_differences(common, one, other):
+    bits = [np.unpackbits(near_duplicates.parity(np.array(sorted(common | own), np.uint64)).view(np.uint8)) for own in (one, other)]
+    assert (bits[0] != bits[1]).sum() <= len((common | one) ^ (common | other))
+
+
 def test_chains_and_odd_rows(spark):
     words = [f"w{i}" for i in range(400)]
     chain = [" ".join(words[12 * k: 12 * k + 200]) for k in range(14)]  # neighbours are linked, ends are not
