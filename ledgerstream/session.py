@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(
     app_name: str = "ledgerstream",
@@ -76,6 +78,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows of ``df``, written once to the shared checkpoint folder, so that lost executors lose nothing."""
-    work_dir(df.sparkSession)
-    return df.checkpoint()
+    """The rows of ``df``, written once to the shared checkpoint folder, so that lost executors lose nothing.
+
+    The shuffle files behind them go at once, not when Spark's driver next collects its garbage: an
+    iterative job would fill the disks with them.
+    """
+    spark = df.sparkSession
+    work_dir(spark)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.select("*").checkpoint()  # a plan of its own, as the caller's may run again
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
