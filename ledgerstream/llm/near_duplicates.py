@@ -19,6 +19,8 @@ BAND_ROWS, MISSED = 5, 1e-6
 BROADCAST_IDS = 1_000_000
 #: Once the sets not yet linked form at most this many pairs for each place in a bucket, all are compared at once.
 PAIRS_PER_MEMBER = 64
+#: When all are compared, members of a bucket are met in parts of about this many, each a piece of work of its own.
+PART = 4096
 #: Documents compared with each other travel together, in blocks of about this many.
 BLOCK = 64
 #: 64-bit words of the parity bitmap of a set.
@@ -159,8 +161,8 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Equal sets are first reduced to one.  In each bucket of equal bands, every set is compared in full
     with a few chosen ones, which then leave the bucket; buckets whose sets are all linked are done.
-    The number chosen grows each round until the sets not yet linked form few pairs, which are all
-    compared.  So no link within a bucket is lost, while copies and linked documents are not paired.
+    The number chosen grows each round until the sets not yet linked form few pairs, or a round has
+    linked less than half of them; then all are compared.  So no link within a bucket is lost, while copies and linked documents are not paired.
     Pairs whose sizes or parity bitmaps already show too many differences are left out before that.
     """
     signed = checkpointed(docs.select("doc_id", _signatures(shingle_words, band_count(percent)).alias("s")).select("doc_id", "s.*"))
@@ -177,7 +179,7 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     sets = checkpointed(_with_ids(docs.select("doc_id", "text"), blocks.select("doc_id"), "left_semi").select(
         "doc_id", _sets(shingle_words).alias("set")))
 
-    labels = links = None
+    labels = links = before = None
     width = 1
     while True:
         labelled = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
@@ -189,16 +191,24 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
         n, unlinked = labelled.agg(F.count("*"), F.sum("n") - F.sum(F.col("linked") / F.col("n"))).first()
         if not n:
             break
-        last = labels is not None and unlinked <= PAIRS_PER_MEMBER * n
-        chosen = labelled.select("bucket", F.struct("doc_id", "label", "size", "parity").alias("chosen")) if last else labelled.groupBy(
-            "bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
-            F.min(F.struct("order", "doc_id", "label", "size", "parity")).alias("chosen")).select("bucket", "chosen")
-        pairs = labelled.join(chosen, "bucket").where(
+        last = width > 1 and unlinked <= PAIRS_PER_MEMBER * n or width > 8 and 2 * unlinked > before
+        before = unlinked
+        if last:
+            parts = F.ceil(F.col("n") / PART)
+            chosen = labelled.select("bucket", F.struct("doc_id", "label", "size", "parity").alias("chosen"),
+                                     F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
+            met = labelled.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).join(chosen, ["bucket", "part"]).where("doc_id < chosen.doc_id")
+        else:
+            chosen = labelled.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
+                F.min(F.struct("order", "doc_id", "label", "size", "parity")).alias("chosen")).select("bucket", "chosen")
+            met = labelled.join(chosen, "bucket")
+        pairs = met.where(
             f"label <> chosen.label and {_may_link(percent)}").select(
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
-        found = _linked(pairs, blocks, sets, percent)
-        links = checkpointed(found if links is None else links.unionByName(found))
-        labels = connected_components(links)
+        found = checkpointed(_linked(pairs, blocks, sets, percent))
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = connected_components(links)
         if last:
             break
         members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
