@@ -104,11 +104,12 @@ def learn_thresholds(measured: DataFrame, struct: str) -> DataFrame:
     """The highest usual value of each rate per lang and source, from mergeable quantile sketches.
 
     Every task sketches what it reads, so that a source with a third of all rows costs no more than
-    others.  The sketches of a language are merged from those of its sources.
+    others.  The sketches of a language are merged from those of its sources, which are written once,
+    so that texts are measured once.
     """
-    rates = measured.where(F.col(f"{struct}.n_words") > 0).select("lang", "source", *[_rate(struct, r).alias(r) for r in RATES])
-    sources = rates.groupBy("lang", "source").agg(
-        F.count("*").alias("n"), *[F.kll_sketch_agg_double(r, SKETCH_K).alias(r) for r in RATES])
+    rates = measured.select("lang", "source", *[_rate(struct, r).alias(r) for r in RATES])
+    sources = checkpointed(rates.groupBy("lang", "source").agg(  # texts without words have null rates, which count for nothing
+        F.count("word_length").alias("n"), *[F.kll_sketch_agg_double(r, SKETCH_K).alias(r) for r in RATES]).where("n > 0"))
     languages = sources.groupBy("lang").agg(*[F.kll_merge_agg_double(r, SKETCH_K).alias(r) for r in RATES])
 
     def limit(name: str) -> Column:
