@@ -76,6 +76,20 @@ def test_chains_and_odd_rows(spark):
     assert {(r.doc_id, r.component_id, r.kept) for r in near_duplicates.group_near_duplicates(unnamed).collect()} == {(None, None, True), (6, 6, True)}
 
 
+def test_many_alike_but_unlinked(spark, monkeypatch):
+    """Made-up variants of one text, most of them just below the threshold, so that buckets outlast the first rounds."""
+    monkeypatch.setattr(near_duplicates, "PAIRS_PER_MEMBER", 0)
+    monkeypatch.setattr(near_duplicates, "PART", 3)
+    rng, texts = random.Random(3), []
+    for i in range(60):
+        words = [f"w{k}" for k in range(200)]
+        at = rng.randrange(190)
+        words[at: at + 10] = [f"x{i}_{k}" for k in range(10)]
+        texts.append(" ".join(words))
+    got = near_duplicates.group_near_duplicates(documents(spark, texts)).collect()
+    assert {tuple(r) for r in got} == near_groups(dict(enumerate(texts)), 5, 80)
+
+
 def test_sketches_agree_as_often_as_sets():
     rng = np.random.default_rng(5)
     for size in (3, 40, 2000):
