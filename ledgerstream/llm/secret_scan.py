@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,10 +22,21 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
 #: Character classes of candidates, narrowest first, and the bits per character that a random window has at least.
 CLASSES = (("digits", re.compile(r"[0-9]+"), 9.0), ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
-           ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
-#: Harmless strings that look random: words joined by marks, paths, identifiers in UUID form, and plain examples.
-ALLOWED = re.compile(
-    r"[A-Za-z]*(?:[-_/=+]+[A-Za-z]*)*\d{0,4}|[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|.*(?:EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh).*")
+           ("letters", re.compile(r"[a-z]+|[A-Z]+"), 3.3), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
+#: Parts of a candidate, between slashes and equals signs, that are harmless: plain examples and identifiers in UUID form.
+HARMLESS = re.compile(
+    r"EXAMPLE|example|xxxx|XXXX|0123456789|abcdefgh|ABCDEFGH|wJalrXUtnFEMI|^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$")
+#: Words joined by marks, with a short number at the end, have this form; so do random letters.
+_LETTERS = re.compile(r"[A-Za-z/_=+-]*[0-9]{0,4}")
+#: Each letter and those that often follow it in English, German, French and Spanish words and in names of code:
+#: 97 % of all pairs in words, but fewer than half of the pairs in random letters.
+FOLLOWERS = {x[0]: x[1:] for x in (
+    "aabcdeghiklmnoprstuvwy baeijlorsuy cacehiklorstu dabdehilnorstuw eabcdefghiklmnopqrstuvwxyz faefilorstu gaehilnorstu "
+    "habehilnorstuw iabcdefgilmnoprstvxz ja keis ladeilostuy mabeimopsu nabcdefghiklmnoprstuvw oabcdefgiklmnoprstuvw "
+    "paefiloprstuy qu rabcdefghiklmnoprstuvwy sacdeghilmnoprstuy tabcdehilmnoprstuwyz uabcefgilmnoprstx vaei waehinor xaceipt "
+    "yeinopst zeu").split()}
+#: So many unusual pairs in one window show random letters.
+UNUSUAL_PAIRS = 4
 _BITS = [0.0, *(n * math.log2(n) for n in range(1, WINDOW + 1))]
 
 
@@ -46,21 +58,52 @@ def highest_entropy(text: str, window: int = WINDOW) -> float:
     return math.log2(size) - best / size if size else 0.0
 
 
+def reads_as_words(text: str) -> bool:
+    """Whether letters follow each other as in words in every window.  A capital after a small letter is half unusual."""
+    unusual = [0.5 if a.islower() and b.isupper() else a.isalpha() and b.isalpha() and b.lower() not in FOLLOWERS[a.lower()]
+               for a, b in zip(text, text[1:])]
+    most = total = sum(unusual[:WINDOW - 1])
+    for old, new in zip(unusual, unusual[WINDOW - 1:]):
+        total += new - old
+        most = max(most, total)
+    return most < UNUSUAL_PAIRS
+
+
+def looks_random(text: str) -> bool:
+    """Whether a string has a window as mixed as random characters of its class, and does not consist of words."""
+    if len(text) < WINDOW:
+        return False
+    least = next(bits for _, members, bits in CLASSES if members.fullmatch(text))
+    return highest_entropy(text) >= least and not (_LETTERS.fullmatch(text) and reads_as_words(text))
+
+
+def suspects(candidate: str) -> Iterator[str]:
+    """What harmless parts leave of a candidate: the stretches between them, and the parts of each stretch."""
+    stretch: list[str] = []
+    for part in [*re.split("([/=])", candidate), None]:
+        if part is not None and not HARMLESS.search(part):
+            stretch.append(part)
+            continue
+        yield "".join(stretch)
+        if len(stretch) > 1:
+            yield from stretch
+        stretch = []
+
+
 def find_in_text(text: str) -> list[tuple[str, int, int]]:
     """Secrets as (kind, start, end) in code points, by start and then in the order of KINDS.
 
-    An entropy span is a candidate string that no known form covers, that is not on the allow-list,
-    and that has a window as mixed as random characters of its class.
+    An entropy span is a candidate string that no known form covers and that looks random, as a whole
+    or in a part, apart from its harmless parts.
     """
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
     known = sorted((start, end) for _, start, end in spans)
     for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and end > m.start() for start, end in known) or ALLOWED.fullmatch(m[0]):
+        if any(start < m.end() and end > m.start() for start, end in known):
             continue
-        least = next(bits for _, members, bits in CLASSES if members.fullmatch(m[0]))
-        if highest_entropy(m[0]) >= least:
+        if any(map(looks_random, suspects(m[0]))):
             spans.append(("entropy", *m.span()))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
