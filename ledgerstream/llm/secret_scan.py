@@ -21,7 +21,7 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 
 WINDOW = 20
 #: Character classes of candidates, narrowest first, and the bits per character that a random window has at least.
-CLASSES = (("digits", re.compile(r"[0-9]+"), 9.0), ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
+CLASSES = (("digits", re.compile(r"[0-9]+"), 2.5), ("hex", re.compile(r"[0-9a-f]+|[0-9A-F]+"), 3.0),
            ("letters", re.compile(r"[a-z]+|[A-Z]+"), 3.3), ("base64", re.compile(r"[A-Za-z0-9+/_=-]+"), 3.7))
 #: Parts of a candidate, between slashes and equals signs, that are harmless: plain examples and identifiers in UUID form.
 HARMLESS = re.compile(
