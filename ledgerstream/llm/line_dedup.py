@@ -1,12 +1,9 @@
-"""Removal of passages that an earlier document has too, by aligning the lines of overlapping documents."""
+"""Removal of passages that an earlier document has too, by hashes of short runs of lines."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstream.session import checkpointed
@@ -15,82 +12,70 @@ from ledgerstream.session import checkpointed
 BLOCK_WORDS = 25
 #: Up to this many removed lines (16 MB) are broadcast to the documents; beyond, documents are joined by shuffling.
 BROADCAST_LINES = 1_000_000
+#: Runs of lines are hashed as polynomials of their lines' hashes, modulo a prime.
+PRIME, BASE = (1 << 61) - 1, 1_174_815_923_640_271_193
 
 
-def align(one: list[int], other: list[int]) -> list[tuple[int, int]]:
-    """Patience diff: pairs of places of equal lines, in order in both.
+def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last places of the shortest runs of lines with ``least`` words, from each line on and back from each line.
 
-    Equal lines at both ends match first.  What remains is cut at the longest ordered chain of lines
-    that occur once on either side, and each gap is aligned in turn.
+    A block of at least ``least`` words is covered by those of its runs that lie within it.  In order, no
+    run ends before the one in front of it.
     """
-    matched, gaps = [], [(0, len(one), 0, len(other))]
-    while gaps:
-        a, b, c, d = gaps.pop()
-        while a < b and c < d and one[a] == other[c]:
-            matched.append((a, c))
-            a, c = a + 1, c + 1
-        while a < b and c < d and one[b - 1] == other[d - 1]:
-            b, d = b - 1, d - 1
-            matched.append((b, d))
-        if a == b or c == d:
-            continue
-        left, right = Counter(one[a:b]), Counter(other[c:d])
-        places = {line: j for j, line in enumerate(other[c:d], c) if right[line] == 1}
-        ends, piles, before = [], [], {}
-        for i in range(a, b):
-            if left[one[i]] == 1 and (j := places.get(one[i])) is not None:
-                pile = bisect_left(ends, j)
-                before[i, j] = piles[pile - 1] if pile else None
-                ends[pile:pile + 1], piles[pile:pile + 1] = [j], [(i, j)]
-        link = piles[-1] if piles else None
-        while link:
-            i, j = link
-            matched.append(link)
-            gaps.append((i + 1, b, j + 1, d))
-            b, d = i, j
-            link = before[link]
-        if piles:
-            gaps.append((a, b, c, d))
-    return sorted(matched)
-
-
-def common_blocks(later: list[int], earlier: list[int], words: list[int], least: int) -> list[int]:
-    """Places in ``later`` of aligned blocks, without a gap in either document, of at least ``least`` words."""
-    out, block = [], []
-    for pair in [*align(later, earlier), None]:
-        if block and pair != (block[-1][0] + 1, block[-1][1] + 1):
-            if sum(words[i] for i, _ in block) >= least:
-                out.extend(i for i, _ in block)
-            block = []
-        block.append(pair)
-    return out
+    runs, end, total = set(), 0, 0
+    for first, own in enumerate(words):
+        while end < len(words) and total < least:
+            total, end = total + words[end], end + 1
+        if total >= least:
+            runs.add((first, end - 1))
+        total -= own
+    first = total = 0
+    for last, own in enumerate(words):
+        total += own
+        while total - words[first] >= least:
+            total, first = total - words[first], first + 1
+        if total >= least:
+            runs.add((first, last))
+    return sorted(runs)
+
+
+def hashed_runs(lines: list[int], words: list[int], least: int) -> list[dict[str, int]]:
+    """The shortest runs with a hash of their lines each, in time that does not depend on their lengths."""
+    before, powers = [0], [1]
+    for line in lines:
+        before.append((before[-1] * BASE + line) % PRIME)
+        powers.append(powers[-1] * BASE % PRIME)
+    return [{"run": (before[j + 1] - before[i] * powers[j + 1 - i]) % PRIME, "from": i, "to": j} for i, j in shortest_runs(words, least)]
 
 
 def find_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Lines of each document to remove: doc_id, text_hash and lines, the places of its lines, from 0.
 
-    Each line with words leads from the documents that hold it to the first of them.  Only documents
-    that share at least ``block_words`` words of such lines with the same earlier one are aligned with
-    it, so that a common line alone pairs nothing, and the copies of a document are each aligned once
-    with the first.  Lines are compared without white space at their ends.
+    These are all blocks of at least ``block_words`` words, without a gap in either document, that any
+    earlier document has.  Each short run of lines is looked up by its hash, so that no two documents
+    are compared, and a common line alone removes nothing.  Lines are compared without white space at
+    their ends.
     """
+    def runs(hashes: pa.Array, words: pa.Array) -> pa.Array:
+        return pa.array([hashed_runs(h.as_py(), n.as_py(), block_words) for h, n in zip(hashes, words)],
+                        pa.list_(pa.struct([("run", pa.int64()), ("from", pa.int32()), ("to", pa.int32())])))
+
     lines = F.transform(F.split("text", "\n"), lambda x: F.regexp_replace(x, r"^\s+|\s+$", ""))
-    texts = checkpointed(docs.where("doc_id is not null and text is not null").select(
+    texts = docs.where("doc_id is not null and text is not null").select(
         F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc"), lines.alias("l")).select(
         "doc", F.transform("l", lambda x: F.xxhash64(x)).alias("hashes"),
-        F.transform("l", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, r"\s+")))).alias("words")).distinct())
-    rows = texts.select("doc", F.inline(F.arrays_zip("hashes", "words"))).where("words > 0").groupBy("doc", "hashes").agg(F.max("words").alias("words"))
-    first = rows.groupBy("hashes").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last").drop("last")
-    pairs = rows.join(first, "hashes").where("earlier < doc").groupBy("doc", "earlier").agg(
-        F.sum("words").alias("shared")).where(F.col("shared") >= block_words).select("doc", "earlier")
-    both = pairs.join(texts, "doc").join(texts.select(F.col("doc").alias("earlier"), F.col("hashes").alias("other")), "earlier")
-
-    def remove(later: pa.Array, earlier: pa.Array, words: pa.Array) -> pa.Array:
-        return pa.array([common_blocks(a.as_py(), b.as_py(), n.as_py(), block_words) for a, b, n in zip(later, earlier, words)],
-                        pa.list_(pa.int32()))
-
-    found = both.select("doc", F.explode(F.arrow_udf(remove, "array<int>")("hashes", "other", "words")).alias("line"))
-    return found.groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("lines")).select("doc.*", "lines")
+        F.transform("l", lambda x: F.when(x == "", 0).otherwise(F.size(F.split(x, r"\s+")))).alias("words"))
+    held = checkpointed(texts.select("doc", F.arrow_udf(runs, "array<struct<run:long,from:int,to:int>>")("hashes", "words").alias("runs")).where(
+        "size(runs) > 0").distinct())
+    rows = held.select("doc", F.inline("runs"))
+    first = rows.groupBy("run").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last").drop("last")
+    found = rows.join(first, "run").where("earlier < doc").groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("from", "to"))).alias("runs"))
+
+    def new_places(run: Column, k: Column) -> Column:
+        start = F.greatest(run["from"], F.coalesce(F.get("runs", k - 1)["to"] + 1, F.lit(0)))
+        return F.when(start <= run["to"], F.sequence(start, run["to"])).otherwise(F.array().cast("array<int>"))
+
+    return found.select("doc.*", F.flatten(F.transform("runs", new_places)).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, block_words: int = BLOCK_WORDS, removed: str | None = None) -> DataFrame:

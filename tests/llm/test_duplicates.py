@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -171,3 +171,28 @@ def test_whole_table_loses_only_repeated_lines(spark, sample):
         assert all(first[lines[k].strip()] < i or not lines[k].strip() for k in r.removed_lines)
         kept = "\n".join(x for k, x in enumerate(lines) if k not in r.removed_lines)
         assert (r.text or "") == kept
+
+
+def lines_held_before(texts, least=25):
+    """Places of lines in blocks of ``least`` words that an earlier text has too, by comparing all pairs."""
+    split = [[line.strip() for line in t.split("\n")] for t in texts]
+    for k, own in enumerate(split):
+        gone = set()
+        for other in split[:k]:
+            for i, j in product(range(len(own)), range(len(other))):
+                n = 0
+                while i + n < len(own) and j + n < len(other) and own[i + n] == other[j + n]:
+                    n += 1
+                if sum(len(x.split()) for x in own[i: i + n]) >= least:
+                    gone.update(range(i, i + n))
+        yield sorted(gone)
+
+
+def test_blocks_of_lines_that_also_stand_elsewhere(spark):
+    rng = random.Random(7)
+    line = [" ".join(f"{chr(97 + k)}{i}" for i in range(n)) for k, n in enumerate((10, 9, 9, 3, 25, 14, 1, 0))]
+    texts = [line[0], line[1], line[2], "\n".join(line[:3]), "\n".join(line[:3]), line[4], "\n".join(line[4:2:-1]), "\n".join(line[4:2:-1])]
+    texts += ["\n".join(rng.choices(line, k=rng.randrange(1, 9))) for _ in range(80)]
+    rows = line_dedup.remove_repeated_lines(documents(spark, texts), removed="gone").orderBy("doc_id").collect()
+    assert rows[4].text == rows[7].text == ""
+    assert [r.gone for r in rows] == list(lines_held_before(texts))
