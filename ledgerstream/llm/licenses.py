@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,8 @@ SENTENCES = {
     "of the software": "mit-keep",
     "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
     "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies": "isc-grant",
     "redistribution and use in source and binary forms with or without modification are permitted provided that the "
     "following conditions are met": "bsd-grant",
     "redistributions of source code must retain the above copyright notice this list of conditions and the following "
@@ -30,6 +34,8 @@ SENTENCES = {
     "following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific "
+    "prior written permission": "bsd-names",
     "this work is licensed under the gnu general public license version 3": "gpl3-notice",
     "licensed under the gnu general public license version 3": "gpl3-notice",
     "this program is free software": "gnu-free",
@@ -37,6 +43,24 @@ SENTENCES = {
     "free software foundation either version 3 of the license or at your option any later version": "gpl3-terms",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
     "free software foundation either version 2 of the license or at your option any later version": "gpl2-terms",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license as published by "
+    "the free software foundation either version 2 of the license or at your option any later version": "lgpl2-terms",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
+    "the free software foundation either version 2.1 of the license or at your option any later version": "lgpl2.1-terms",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
+    "the free software foundation either version 3 of the license or at your option any later version": "lgpl3-terms",
+    "gnu lesser general public license version 3 29 june 2007": "lgpl3-title",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by "
+    "the free software foundation either version 3 of the license or at your option any later version": "agpl3-terms",
+    "this source code form is subject to the terms of the mozilla public license v. 2.0": "mpl2-notice",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license 2.0 "
+    "which is available at": "epl2-notice",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license v. 2.0 "
+    "which is available at": "epl2-notice",
+    "this program and the accompanying materials are made available under the terms of the eclipse public license v1.0 "
+    "which accompanies this distribution and is available at": "epl1-notice",
+    "eclipse public license v 2.0": "epl2-notice",
+    "eclipse public license v 1.0": "epl1-notice",
     "licensed under cc by 4.0": "cc-by-notice",
     "licensed under cc by sa 4.0": "cc-by-sa-notice",
     "licensed under cc by nc 4.0": "cc-by-nc-notice",
@@ -55,8 +79,16 @@ RULES = (
     ("ISC", ("isc-grant",)),
     ("Apache-2.0", ("apache-notice", "apache-file", "apache-copy")),
     ("Apache-2.0", ("apache-notice",)),
-    ("GPL-3.0-or-later", ("gnu-free", "gpl3-terms")),
-    ("GPL-2.0-or-later", ("gnu-free", "gpl2-terms")),
+    ("GPL-3.0-or-later", ("gpl3-terms",)),
+    ("GPL-2.0-or-later", ("gpl2-terms",)),
+    ("LGPL-2.0-or-later", ("lgpl2-terms",)),
+    ("LGPL-2.1-or-later", ("lgpl2.1-terms",)),
+    ("LGPL-3.0-or-later", ("lgpl3-terms",)),
+    ("LGPL-3.0", ("lgpl3-title",)),
+    ("AGPL-3.0-or-later", ("agpl3-terms",)),
+    ("MPL-2.0", ("mpl2-notice",)),
+    ("EPL-2.0", ("epl2-notice",)),
+    ("EPL-1.0", ("epl1-notice",)),
     ("GPL-3.0", ("gpl3-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
@@ -65,15 +97,26 @@ RULES = (
     ("Proprietary", ("reserved",)),
 )
 
-#: Sentences end at marks before white space, at empty lines, and before a line that opens like a notice.
-_BREAK = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\W*(?i:licensed|released|permission|redistribution|this |all rights|copyright))"
+#: The holder's name in a sentence of the BSD licences, which each project fills in.
+_HOLDER = "neither the name of the copyright holder nor"
+
+
+def _pattern(sentence: str) -> str:
+    words = r"[^A-Za-z0-9.]++".join(map(re.escape, sentence.split(" ")))
+    return words.replace("the[^A-Za-z0-9.]++copyright[^A-Za-z0-9.]++holder", r"[^;:]{1,200}?") if sentence.startswith(_HOLDER) else words
+
+
+#: A known sentence starts a line or follows the end of a sentence, perhaps after a number or letter in brackets.  It ends
+#: at a mark or with a line, perhaps after an address.  Between its words there may be any marks and line breaks.
+_KNOWN = (r"(?im)(?:^|(?<=[.;:!?]\s))[^A-Za-z0-9\n]*+(?:[a-z0-9]{1,3}\)\s*+)?(" + "|".join(map(_pattern, sorted(SENTENCES, key=len, reverse=True)))
+          + r")(?:\s+https?://\S*)?(?:[.;:!?](?=\s)|[^A-Za-z0-9\n]*$)")
 
 
 def license_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences in a text, in order."""
     known = F.create_map(*[F.lit(x) for pair in SENTENCES.items() for x in pair])
-    plain = F.transform(F.split(text, _BREAK), lambda s: F.trim(
-        F.regexp_replace(F.lower(s), r"[^a-z0-9.]+", " "), F.lit(" .")))
+    plain = F.transform(F.regexp_extract_all(text, F.lit(_KNOWN), F.lit(1)), lambda s: F.regexp_replace(F.trim(
+        F.regexp_replace(F.lower(s), r"[^a-z0-9.]+", " "), F.lit(" .")), "^neither the name of .*? nor", _HOLDER))
     return F.array_compact(F.transform(plain, lambda s: F.try_element_at(known, s)))
 
 
