@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import (
-    contamination, licenses, line_dedup, near_duplicates, packing, quality, secret_scan, substring_dedup, tokens,
+    contamination, licenses, line_dedup, near_duplicates, packing, quality, secret_scan, simhash, substring_dedup, tokens,
 )
 from ledgerstream.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     removed = F.reduce("removed", F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
     return docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
                        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SimHash fingerprints of all documents, and groups of those that differ in at most three bits."""
+    docs = simhash.group_by_fingerprint(read_table(spark, sf_dir, "documents"))
+    return docs.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
