@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import (
-    contamination, licenses, line_dedup, near_duplicates, packing, quality, secret_scan, simhash, substring_dedup, tokens,
+    alignment, contamination, filter_audit, licenses, line_dedup, near_duplicates, packing, quality, secret_scan, simhash,
+    substring_dedup, tokens,
 )
 from ledgerstream.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECES = "piece_bpe_32k.model"
 SEQUENCE_TOKENS = 1024
 
 
@@ -92,3 +94,17 @@ def fingerprint_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprints of all documents, and groups of those that differ in at most three bits."""
     docs = simhash.group_by_fingerprint(read_table(spark, sf_dir, "documents"))
     return docs.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def filter_orders(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can be applied."""
+    failed = filter_audit.failed_filters(read_table(spark, sf_dir, "documents"))
+    return filter_audit.audit_orders(failed, read_table(spark, sf_dir, "labels"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document, judged by how usual each pair of ids is."""
+    docs = alignment.align_tokens(
+        read_table(spark, sf_dir, "documents").select("doc_id", "text"), tokens.tokenizer_path(VOCABULARY), tokens.tokenizer_path(PIECES))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.judge_links(docs.withColumn("groups_sha256", digest).drop("text", "groups"))

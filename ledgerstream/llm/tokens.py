@@ -28,7 +28,7 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in shown]
@@ -49,14 +49,16 @@ def _ranks(definition: dict) -> dict[bytes, int] | None:
     merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
     if merged != sorted(set(merged)):
         return None
-    letters = _byte_letters()
+    letters = byte_letters()
     return {bytes(letters[c] for c in token): rank for token, rank in model["vocab"].items() if token not in added}
 
 
 @lru_cache(4)
-def encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
+def encoder(definition: str, special: bool = True) -> Callable[[list[str]], list[np.ndarray]]:
     """A function from texts to their ids as ``tokenizers`` gives them, without added special tokens.
 
+    Special strings inside texts have their own ids; without ``special`` they are plain text.
+
     A plain byte-level vocabulary is run by ``tiktoken``, which returns the same ids several times
     faster; texts with characters that the libraries might class differently stay with ``tokenizers``.
     """
@@ -64,6 +66,7 @@ def encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
     from tokenizers import Tokenizer
 
     exact = Tokenizer.from_str(definition)
+    exact.encode_special_tokens = not special
     exact.no_truncation()
     exact.no_padding()
 
@@ -75,8 +78,8 @@ def encoder(definition: str) -> Callable[[list[str]], list[np.ndarray]]:
         return slow
     import tiktoken
 
-    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
-    quick = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    own = {t["content"]: t["id"] for t in parsed["added_tokens"]} if special else {}
+    quick = tiktoken.Encoding("bytes", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=own)
 
     def fast(texts: list[str]) -> list[np.ndarray]:
         return [slow([t])[0] if _UNSETTLED.search(t) else quick.encode_to_numpy(t, allowed_special="all") for t in texts]
