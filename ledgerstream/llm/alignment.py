@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,68 +16,110 @@ from ledgerstream.session import checkpointed, new_run_dir
 
 #: The most frequent pairs of ids are broadcast up to this number (about 50 MB); the others are joined by shuffling.
 BROADCAST_PAIRS = 1_000_000
-#: Bytes of text that are encoded together.
-BATCH_BYTES = 1 << 20
+#: Characters of text that are encoded together.
+BATCH_CHARS = 1 << 20
 #: Groups with up to this many links are written out link by link, larger ones by how often each id occurs.
-FEW_LINKS = 64
+FEW_LINKS = 4096
 
 ALIGNED = pa.struct([
     ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
     ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
 
 
+class Vocabulary:
+    """The encoder of a vocabulary and the bytes of each of its ids."""
+
+    def __init__(self, encode: Callable[[list[str]], list], spelt: list[bytes]):
+        self.encode, self.spelt = encode, pa.array(spelt, pa.large_binary())
+
+    def ends(self, ids: np.ndarray) -> tuple[bytes, list[int]]:
+        """The bytes that the ids spell, and where each id ends in them."""
+        found = self.spelt.take(pa.array(ids))
+        _, ends, data = found.buffers()
+        return data.to_pybytes() if len(ids) else b"", np.frombuffer(ends, np.int64)[1: len(ids) + 1].tolist()
+
+
 @lru_cache(2)
-def _byte_level(definition: str) -> tuple[Callable, list[bytes]]:
-    """The encoder of a byte-level vocabulary, for which special strings are plain text, and the bytes of each id."""
-    letters, vocabulary = tokens.byte_letters(), json.loads(definition)["model"]["vocab"]
-    spelt = [b""] * (max(vocabulary.values()) + 1)
-    for token, i in vocabulary.items():
+def byte_level(definition: str) -> Vocabulary:
+    """A byte-level ``tokenizers`` vocabulary, for which special strings are plain text."""
+    letters, ids = tokens.byte_letters(), json.loads(definition)["model"]["vocab"]
+    spelt = [b""] * (max(ids.values()) + 1)
+    for token, i in ids.items():
         spelt[i] = b"".join(letters[c].to_bytes() if c in letters else c.encode() for c in token)
-    return tokens.encoder(definition, special=False), spelt
+    return Vocabulary(tokens.encoder(definition, special=False), spelt)
 
 
 @lru_cache(2)
-def _pieces(model: bytes) -> tuple[Callable, list[bytes]]:
-    """The encoder of a sentencepiece model and the bytes of each id."""
+def pieces(model: bytes) -> Vocabulary:
+    """A ``sentencepiece`` model, whose byte pieces stand for single bytes and whose lower bar is a space."""
     from sentencepiece import SentencePieceProcessor
 
-    pieces = SentencePieceProcessor(model_proto=model)
-    names = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())]
-    return lambda texts: pieces.encode(texts, num_threads=1), [
-        bytes([int(n[3:5], 16)]) if pieces.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)]
-
-
-def common_ends(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Where tokens of both lists end together, as numbers of tokens up to there; ``a`` and ``b`` hold token lengths."""
-    ends_a, ends_b = ({end: i for i, end in enumerate(accumulate(sizes), 1)} for sizes in (a, b))
-    return [(ends_a[end], ends_b[end]) for end in sorted(ends_a.keys() & ends_b.keys())]
-
-
-def align(text: bytes, a: list[int], b: list[int], spelt_a: list[bytes], spelt_b: list[bytes]) -> dict | None:
-    """Groups of ids that cover the same bytes of ``text``, and the linked pairs of ids; None if either list spells another text."""
-    bytes_a, bytes_b = [spelt_a[i] for i in a], [spelt_b[i] for i in b]
-    if b"".join(bytes_a) != text or b"".join(bytes_b) != text:
-        return None
-    groups, codes, many, links, i, j = [], [], Counter(), 0, 0, 0
-    for k, m in common_ends(list(map(len, bytes_a)), list(map(len, bytes_b))):
-        if k - i == 1 == m - j:
-            groups.append(f"{a[i]}|{b[j]}")
-            codes.append(a[i] << 32 | b[j])
-            links += 1
-        else:
-            own, other = a[i:k], b[j:m]
-            groups.append(f"{','.join(map(str, own))}|{','.join(map(str, other))}")
-            links += len(own) * len(other)
-            if len(own) * len(other) <= FEW_LINKS:
-                codes += [x << 32 | y for x in own for y in other]
-            else:
-                others = Counter(other).items()
-                for x, n in Counter(own).items():
-                    many.update({x << 32 | y: n * times for y, times in others})
-        i, j = k, m
-    many.update(codes)
-    return {"n_a": len(a), "n_b": len(b), "n_groups": len(groups), "n_links": links, "groups": ";".join(groups),
-            "pairs": np.fromiter(many.keys(), np.int64, len(many)), "times": np.fromiter(many.values(), np.int64, len(many))}
+    held = SentencePieceProcessor(model_proto=model)
+    names = [held.id_to_piece(i) for i in range(held.get_piece_size())]
+    return Vocabulary(lambda texts: held.encode(texts, num_threads=1), [
+        bytes([int(n[3:5], 16)]) if held.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+
+
+@lru_cache(1)
+def _names(count: int) -> np.ndarray:
+    """All ids below ``count`` in decimal, each followed by a comma, by a bar and by a semicolon."""
+    return np.array([f"{i}{mark}" for i in range(count) for mark in ",|;"], object)
+
+
+def common_ends(a: list[int], b: list[int]) -> list[np.ndarray]:
+    """How many tokens of both lists lie before each place where tokens of both end, from the places where each ends."""
+    index_a, index_b = dict(zip(a, range(1, len(a) + 1))), dict(zip(b, range(1, len(b) + 1)))
+    common = sorted(index_a.keys() & index_b.keys())
+    return [np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (index_a, index_b)]
+
+
+def align(text: bytes, a: np.ndarray, b: np.ndarray, one: Vocabulary, other: Vocabulary) -> dict:
+    """Groups of ids that cover the same bytes of ``text``, and the linked pairs of ids, as ALIGNED has them.
+
+    There are none if either list does not spell the text.
+    """
+    (spelt_a, ends_a), (spelt_b, ends_b) = one.ends(a), other.ends(b)
+    if spelt_a != text or spelt_b != text:
+        a = b = np.empty(0, np.int64)
+        ends_a = ends_b = []
+    (stop_a, stop_b), places = common_ends(ends_a, ends_b), [np.arange(len(x)) for x in (a, b)]
+    size_a, size_b = np.diff(stop_a, prepend=0), np.diff(stop_b, prepend=0)
+    start_a, start_b, links = stop_a - size_a, stop_b - size_b, size_a * size_b
+
+    # in the list of all ids, those of a group's A tokens come before those of its B tokens
+    shown = np.empty(len(a) + len(b), np.int64)
+    at_a, at_b = places[0] + np.repeat(start_b, size_a), places[1] + np.repeat(stop_a, size_b)
+    shown[at_a], shown[at_b] = 3 * a, 3 * b
+    shown[at_a[stop_a - 1]] += 1
+    shown[at_b[stop_b - 1]] += 2
+
+    few = np.flatnonzero(links <= FEW_LINKS)
+    group = np.repeat(few, links[few])
+    step = np.arange(len(group)) - np.repeat(np.cumsum(links[few]) - links[few], links[few])
+    codes = [a[start_a[group] + step // size_b[group]] << 32 | b[start_b[group] + step % size_b[group]]]
+    times = [np.ones(len(group), np.int64)]
+    for g in np.flatnonzero(links > FEW_LINKS):
+        x, n = np.unique(a[start_a[g]: stop_a[g]], return_counts=True)
+        y, m = np.unique(b[start_b[g]: stop_b[g]], return_counts=True)
+        codes.append((x[:, None] << 32 | y).ravel())
+        times.append((n[:, None] * m).ravel())
+    pairs, place = np.unique(np.concatenate(codes), return_inverse=True)
+    total = np.zeros(len(pairs), np.int64)
+    np.add.at(total, place, np.concatenate(times))
+    names = _names(max(len(one.spelt), len(other.spelt)))
+    return {"n_a": len(a), "n_b": len(b), "n_groups": len(links), "n_links": int(links.sum()), "groups": "".join(names[shown].tolist())[:-1],
+            "pairs": pairs, "times": total}
+
+
+def _batches(texts: pa.Array) -> Iterator[list[str]]:
+    batch, size = [], 0
+    for text in texts:
+        batch.append(text.as_py() or "")
+        size += len(batch[-1])
+        if size >= BATCH_CHARS:
+            yield batch
+            batch, size = [], 0
+    yield batch
 
 
 def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> DataFrame:
@@ -94,26 +134,16 @@ def align_tokens(docs: DataFrame, byte_level_path: str, pieces_path: str) -> Dat
     """
     spark = docs.sparkSession
     file_a, file_b = tokens.shared_file(spark, byte_level_path), tokens.shared_file(spark, pieces_path)
-    none = {"n_a": 0, "n_b": 0, "n_groups": 0, "n_links": 0, "groups": "", "pairs": [], "times": []}
 
     @F.arrow_udf("n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<long>, times array<long>")
     def aligned(texts: pa.Array) -> pa.Array:
-        (encode_a, spelt_a), (encode_b, spelt_b) = _byte_level(file_a.value.decode()), _pieces(file_b.value)
-        parts, batch, size = [], [], 0
-
-        def flush() -> None:
-            a, b = encode_a([" " + t for t in batch]), encode_b(batch)
-            parts.append(pa.array([align(f" {t}".encode(), x.tolist(), y, spelt_a, spelt_b) or none if t else none
-                                   for t, x, y in zip(batch, a, b)], ALIGNED))
-
-        for text in texts:
-            batch.append(text.as_py() or "")
-            size += len(batch[-1])
-            if size >= BATCH_BYTES:
-                flush()
-                batch, size = [], 0
-        flush()
-        return pa.chunked_array(parts, ALIGNED).combine_chunks()
+        one, other = byte_level(file_a.value.decode()), pieces(file_b.value)
+        out = []
+        for batch in _batches(texts):
+            ids = one.encode([" " + t for t in batch]), other.encode(batch)
+            out.append(pa.array([align(f" {t}".encode() if t else b"", *(np.array(i if t else [], np.int64) for i in of_text), one, other)
+                                 for t, *of_text in zip(batch, *ids)], ALIGNED))
+        return pa.chunked_array(out, ALIGNED).combine_chunks()
 
     kept = [c for c in docs.columns if c not in (*ALIGNED.names, "_aligned")]
     return docs.select(*kept, aligned(F.col("text").cast("string")).alias("_aligned")).select(*kept, "_aligned.*")

@@ -7,20 +7,20 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from ledgerstream.llm import textscan as T
-from ledgerstream.session import checkpointed, new_run_dir
+from ledgerstream.session import checkpointed
 
 #: Bytes of text behind one shard of the matrix.
 SHARD_BYTES = 4 << 20
 _CAPITALS = np.isin(np.arange(256), range(65, 91))
 
 
-def _shards(texts: pa.Array) -> Iterator[tuple[slice, dict[str, np.ndarray | pa.Array]]]:
-    """Rows of the matrix for some texts at a time, with the words as a dictionary of their own."""
+def _shards(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows of the matrix for some texts at a time: which texts, bounds, terms and counts."""
     for at, data, offsets in T.chunks(texts, SHARD_BYTES):
         starts, ends, first = T.runs(data, offsets, T.NOT_SPACE)
         letters = np.ascontiguousarray(data[T.NOT_SPACE[data]])
@@ -29,9 +29,8 @@ def _shards(texts: pa.Array) -> Iterator[tuple[slice, dict[str, np.ndarray | pa.
         coded = words.dictionary_encode()
         width = max(1, len(coded.dictionary))
         cells, counts = np.unique(T.owners(first) * width + coded.indices.to_numpy(), return_counts=True)
-        yield slice(at, at + len(offsets) - 1), {
-            "bounds": np.searchsorted(cells // width, np.arange(len(offsets))), "terms": cells % width, "counts": counts,
-            "words": coded.dictionary.cast(pa.binary())}
+        ids = np.array([xxh64_intdigest(w) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+        yield slice(at, at + len(offsets) - 1), np.searchsorted(cells // width, np.arange(len(offsets))), ids[cells % width], counts
 
 
 def term_matrix(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,38 +38,21 @@ def term_matrix(docs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``keys`` lists the ``keys`` columns of a shard's documents as structs.  Row i of a shard has the cells from
     bounds[i] to bounds[i + 1], each with the id of a word (``terms``) and how often the document has it
-    (``counts``).  A word, parted by ASCII white space and compared as written, has the same id everywhere.
-    Null texts have no words.  The shards are written once; a word travels once for each shard, not for each
-    document, so that frequent words weigh no more than others.
+    (``counts``).  Words are parted by ASCII white space and compared as written.  A word's id in the dictionary is
+    its 64-bit hash, so that all shards agree on it without looking it up.  Should two words of a document share
+    an id, they still have a cell each.  Null texts have no words.
     """
     docs = docs.select(F.struct(*keys).alias("key"), F.col("text").cast("string").alias("text"))
     kind = docs.schema["key"].dataType.simpleString()
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for rows, parts in _shards(batch.column("text")):
-                arrays = {"shard": [shard], "keys": batch.column("key")[rows], **parts}
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(v) if n == "shard" else pa.ListArray.from_arrays(
-                        pa.array([0, len(v)], pa.int32()), v if isinstance(v, pa.Array) else pa.array(v.astype(np.int32)))
-                    for n, v in arrays.items()], list(arrays))
-                shard += 1
-
-    spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "terms")
-    docs.mapInArrow(build, f"shard long, keys array<{kind}>, bounds array<int>, terms array<int>, counts array<int>, words array<binary>"
-                    ).write.parquet(f"{folder}/shards")
-    shards = spark.read.parquet(f"{folder}/shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    words.select("word").distinct().withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{folder}/words")
-    ids = words.join(spark.read.parquet(f"{folder}/words"), "word").groupBy("shard").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("place", "id"))), lambda w: w.id).alias("ids"))
-
-    @F.arrow_udf("array<long>")
-    def encoded(terms: pa.Array, ids: pa.Array) -> pa.Array:
-        return pa.array([i.values.take(t.values).to_numpy() if i.is_valid else [] for t, i in zip(terms, ids)], pa.list_(pa.int64()))
-
-    return shards.drop("words").join(ids, "shard", "left").select("keys", "bounds", encoded("terms", "ids").alias("terms"), "counts")
+            for rows, bounds, terms, counts in _shards(batch.column("text")):
+                columns = batch.column("key")[rows], pa.array(bounds, pa.int32()), pa.array(terms), pa.array(counts, pa.int32())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns], ["keys", "bounds", "terms", "counts"])
+
+    return docs.mapInArrow(build, f"keys array<{kind}>, bounds array<int>, terms array<long>, counts array<int>")
 
 
 def word_totals(matrix: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 from collections import defaultdict
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
@@ -90,12 +91,13 @@ def test_large_groups_count_like_small_ones(parts, data):
     cuts = sorted({*data.draw(st.lists(st.integers(0, len(text)), max_size=30)), 0, len(text)})
     others = [text[a:b] for a, b in zip(cuts, cuts[1:])]
     spelt = sorted({*parts, *others})
-    a, b = [spelt.index(p) for p in parts], [spelt.index(p) for p in others]
-    few = alignment.align(text, a, b, spelt, spelt)
+    held = alignment.Vocabulary(list, spelt)
+    a, b = (np.array([spelt.index(p) for p in cut], np.int64) for cut in (parts, others))
+    few = alignment.align(text, a, b, held, held)
     limit, alignment.FEW_LINKS = alignment.FEW_LINKS, 0
     try:
-        many = alignment.align(text, a, b, spelt, spelt)
+        many = alignment.align(text, a, b, held, held)
     finally:
         alignment.FEW_LINKS = limit
-    assert dict(zip(few["pairs"], few["times"])) == dict(zip(many["pairs"], many["times"]))
-    assert few["n_links"] == sum(few["times"]) and alignment.align(text + b"!", a, b, spelt, spelt) is None
+    assert few["pairs"].tolist() == many["pairs"].tolist() and few["times"].tolist() == many["times"].tolist()
+    assert few["n_links"] == sum(few["times"]) and alignment.align(text + b"!", a, b, held, held)["n_a"] == 0
