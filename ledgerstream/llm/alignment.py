@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,15 @@ def _names(count: int) -> np.ndarray:
     return np.array([f"{i}{mark}" for i in range(count) for mark in ",|;"], object)
 
 
-def common_ends(a: list[int], b: list[int]) -> list[np.ndarray]:
-    """How many tokens of both lists lie before each place where tokens of both end, from the places where each ends."""
-    index_a, index_b = dict(zip(a, range(1, len(a) + 1))), dict(zip(b, range(1, len(b) + 1)))
-    common = sorted(index_a.keys() & index_b.keys())
-    return [np.fromiter(map(index.__getitem__, common), np.int64, len(common)) for index in (index_a, index_b)]
+def common_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of each list lie before every place where tokens of both end, from the places where each ends.
+
+    The ends of A are a dictionary, in which those of B, in order, are looked up.
+    """
+    index = dict(zip(a, range(1, len(a) + 1)))
+    found = np.fromiter(map(index.get, b, repeat(0)), np.int64, len(b))
+    common = np.flatnonzero(found)
+    return found[common], common + 1
 
 
 def align(text: bytes, a: np.ndarray, b: np.ndarray, one: Vocabulary, other: Vocabulary) -> dict:

@@ -17,12 +17,12 @@ from ledgerstream.session import checkpointed
 BAND_ROWS, MISSED = 5, 1e-6
 #: Ids of documents to compare are broadcast up to this number (24 MB); beyond, documents are joined by shuffling.
 BROADCAST_IDS = 1_000_000
-#: Once the sets not yet linked form at most this many pairs for each place in a bucket, all are compared at once.
-PAIRS_PER_MEMBER = 64
+#: Once the sets not yet linked form at most this many pairs for each place in a bucket, the bitmaps of all are compared at once.
+PAIRS_PER_MEMBER = 4096
 #: When all are compared, members of a bucket are met in parts of about this many, each a piece of work of its own.
 PART = 4096
-#: Documents compared with each other travel together, in blocks of about this many.
-BLOCK = 64
+#: Documents compared with each other travel together, in blocks of about this many shingles (512 KB).
+BLOCK = 1 << 16
 #: 64-bit words of the parity bitmap of a set.
 PARITY_WORDS = 8
 _LOW = np.uint64(0xFFFFFFFF)
@@ -109,26 +109,33 @@ def _with_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", how)
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """A block for each document, shared by those that meet the same first document in a bucket.
+def _orders_and_blocks(members: DataFrame) -> DataFrame:
+    """For each document an order, in which sets are chosen, and a block, in which sets travel.
 
-    Large groups are split and small ones put together, to about BLOCK documents.
+    The document that meets most others comes first: of near copies, the one that they were made from.  A
+    block is shared by those that meet the same first document in a bucket.  Large groups are split and small
+    ones put together, to about BLOCK shingles.
     """
-    homes = members.groupBy("doc_id").agg(F.min("low").alias("home"))
-    sizes = homes.groupBy("home").agg(F.count("*").alias("n"))
-    few = (F.sum("n") / BLOCK + 1).cast("long")
+    homes = members.groupBy("doc_id").agg(F.min("low").alias("home"), F.min("size").alias("size"), (-F.sum("n")).alias("order"))
+    sizes = homes.groupBy("home").agg(F.sum("size").alias("held"))
+    few = (F.sum("held") / BLOCK + 1).cast("long")
     total = sizes.agg(few).first()[0] or 1
-    part = F.when(F.col("n") > BLOCK, F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("n") / BLOCK)))).otherwise(
+    part = F.when(F.col("held") > BLOCK, F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("held") / BLOCK)))).otherwise(
         F.pmod(F.xxhash64("home"), F.lit(total)))
-    return homes.join(sizes, "home").select("doc_id", part.alias("block"))
+    return homes.join(sizes, "home").select("doc_id", "order", part.alias("block"))
 
 
-def _linked(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are alike enough.  A set travels once for each pair of blocks, not for each pair."""
-    one, other = (blocks.select(F.col("doc_id").alias(c), F.col("block").alias(f"block_{c}")) for c in "ab")
-    keyed = pairs.join(one, "a").join(other, "b").select(F.xxhash64(
-        F.least("block_a", "block_b"), F.greatest("block_a", "block_b")).alias("key"), "a", "b")
-    needed = keyed.select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id").select(
+def _labels(links: DataFrame, orders: DataFrame) -> DataFrame:
+    """For each linked document (``node``) a ``label``: of those that it is linked with and itself, the one chosen first."""
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    near = both.unionByName(both.select("a", F.col("a").alias("b")))
+    return near.join(orders, F.col("b") == F.col("doc_id")).groupBy(F.col("a").alias("node")).agg(F.min(F.struct("order", "b")).alias("l")).select(
+        "node", F.col("l.b").alias("label"))
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets are alike enough.  ``key`` names their two blocks, for which a set travels only once."""
+    needed = pairs.select("key", F.explode(F.array("a", "b")).alias("doc_id")).distinct().join(sets, "doc_id").select(
         F.col("key").alias("held_key"), "doc_id", "set")
 
     def compare(rows: pa.Table, held: pa.Table) -> pa.Table:
@@ -147,7 +154,7 @@ def _linked(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, percent: int)
         return rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     kind = pairs.schema["a"].dataType.simpleString()
-    return keyed.groupBy("key").cogroup(needed.groupBy("held_key")).applyInArrow(compare, f"a {kind}, b {kind}")
+    return pairs.groupBy("key").cogroup(needed.groupBy("held_key")).applyInArrow(compare, f"a {kind}, b {kind}")
 
 
 def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,50 +180,48 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int
     shared = members.groupBy("band", "key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("n")).where("low < high")
     members = checkpointed(members.join(shared.select("band", "key", "low", "n"), ["band", "key"]).select(
         "doc_id", "size", "parity", F.xxhash64("band", "key").alias("bucket"), "low", "n"))
-    # the document that meets most others comes first: of near copies, the one that they were made from
-    members = members.drop("n").join(members.groupBy("doc_id").agg((-F.sum("n")).alias("order")), "doc_id")
-    blocks = checkpointed(_blocks(members))
-    sets = checkpointed(_with_ids(docs.select("doc_id", "text"), blocks.select("doc_id"), "left_semi").select(
+    orders = checkpointed(_orders_and_blocks(members))
+    members = checkpointed(members.join(orders, "doc_id"))
+    sets = checkpointed(_with_ids(docs.select("doc_id", "text"), orders.select("doc_id"), "left_semi").select(
         "doc_id", _sets(shingle_words).alias("set")))
 
-    labels = links = before = None
-    width = 1
+    links, before, width, labelled = None, None, 1, members.withColumn("label", F.col("doc_id")).withColumn("linked", F.col("n"))
     while True:
-        labelled = members.withColumn("label", F.col("doc_id")) if labels is None else members.join(
-            labels, F.col("doc_id") == F.col("node"), "left").select(
-            "doc_id", "size", "parity", "order", "bucket", F.coalesce("component", "doc_id").alias("label"))
-        sizes = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
-            F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"))
-        labelled = checkpointed(labelled.join(sizes.where("n * n > linked"), "bucket"))
+        if width > 1:
+            members = members.select("doc_id", "size", "parity", "order", "block", "bucket")
+            labelled = members.withColumn("label", F.col("doc_id")) if links is None else members.join(
+                _labels(links, orders.drop("block")), F.col("doc_id") == F.col("node"), "left").withColumn("label", F.coalesce("label", "doc_id")).drop("node")
+            sizes = labelled.groupBy("bucket", "label").count().groupBy("bucket").agg(
+                F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count")).alias("linked"))
+            labelled = checkpointed(labelled.join(sizes.where("n * n > linked"), "bucket"))
         n, unlinked = labelled.agg(F.count("*"), F.sum("n") - F.sum(F.col("linked") / F.col("n"))).first()
         if not n:
             break
-        last = width > 1 and unlinked <= PAIRS_PER_MEMBER * n or width > 8 and 2 * unlinked > before
+        last = width > 1 and (unlinked <= PAIRS_PER_MEMBER * n or 2 * unlinked > before)
         before = unlinked
         if last:
             parts = F.ceil(F.col("n") / PART)
-            chosen = labelled.select("bucket", F.struct("doc_id", "label", "size", "parity").alias("chosen"),
+            chosen = labelled.select("bucket", F.struct("doc_id", "label", "size", "parity", "block").alias("chosen"),
                                      F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
             met = labelled.withColumn("part", F.pmod(F.xxhash64("doc_id"), parts)).join(chosen, ["bucket", "part"]).where("doc_id < chosen.doc_id")
         else:
             chosen = labelled.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(width)).alias("part")).agg(
-                F.min(F.struct("order", "doc_id", "label", "size", "parity")).alias("chosen")).select("bucket", "chosen")
+                F.min(F.struct("order", "doc_id", "label", "size", "parity", "block")).alias("chosen")).select("bucket", "chosen")
             met = labelled.join(chosen, "bucket")
         pairs = met.where(
             f"label <> chosen.label and {_may_link(percent)}").select(
+            F.xxhash64(F.least("block", "chosen.block"), F.greatest("block", "chosen.block")).alias("key"),
             F.least("doc_id", "chosen.doc_id").alias("a"), F.greatest("doc_id", "chosen.doc_id").alias("b")).distinct()
-        found = checkpointed(_linked(pairs, blocks, sets, percent))
+        found = checkpointed(_linked(pairs, sets, percent))
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
-            labels = connected_components(links)
         if last:
             break
-        members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti").select(
-            "doc_id", "size", "parity", "order", "bucket")
+        members = labelled.join(chosen.select("bucket", F.col("chosen.doc_id").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
         width *= 8
     component = F.col("first_id")
-    if labels is not None:
-        same = same.join(labels, F.col("first_id") == F.col("node"), "left")
+    if links is not None:
+        same = same.join(connected_components(links), F.col("first_id") == F.col("node"), "left")
         component = F.coalesce("component", "first_id")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce(component, "doc_id"))
     return same.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

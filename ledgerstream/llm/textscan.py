@@ -12,7 +12,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 4 << 20
+#: Bytes of text scanned at a time; a scan needs some 30 times as much memory.
+CHUNK_BYTES = 1 << 20
 _BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD = (1 << 64) - 1
