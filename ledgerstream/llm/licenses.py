@@ -32,6 +32,8 @@ SENTENCES = {
     "disclaimer": "bsd-source",
     "redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
     "following disclaimer in the documentation and or other materials provided with the distribution": "bsd-binary",
+    "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement": "bsd-advertising",
     "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission": "bsd-names",
     "the name of the author may not be used to endorse or promote products derived from this software without specific "
@@ -43,6 +45,10 @@ SENTENCES = {
     "free software foundation either version 3 of the license or at your option any later version": "gpl3-terms",
     "you can redistribute it and or modify it under the terms of the gnu general public license as published by the "
     "free software foundation either version 2 of the license or at your option any later version": "gpl2-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 2 as published "
+    "by the free software foundation": "gpl2-only-terms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version 3 as published "
+    "by the free software foundation": "gpl3-only-terms",
     "you can redistribute it and or modify it under the terms of the gnu library general public license as published by "
     "the free software foundation either version 2 of the license or at your option any later version": "lgpl2-terms",
     "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by "
@@ -72,6 +78,8 @@ SENTENCES = {
 #: Rules in the order in which they are tried: a licence and the sentences that must follow each other.
 #: A matched sequence is used up, so that longer rules come before those that they contain.
 RULES = (
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-keep")),
@@ -81,6 +89,8 @@ RULES = (
     ("Apache-2.0", ("apache-notice",)),
     ("GPL-3.0-or-later", ("gpl3-terms",)),
     ("GPL-2.0-or-later", ("gpl2-terms",)),
+    ("GPL-2.0-only", ("gpl2-only-terms",)),
+    ("GPL-3.0-only", ("gpl3-only-terms",)),
     ("LGPL-2.0-or-later", ("lgpl2-terms",)),
     ("LGPL-2.1-or-later", ("lgpl2.1-terms",)),
     ("LGPL-3.0-or-later", ("lgpl3-terms",)),
@@ -97,6 +107,16 @@ RULES = (
     ("Proprietary", ("reserved",)),
 )
 
+#: Reserved rights are a licence of their own only where no other is found, as most licence texts begin with them.
+RESERVED = "Proprietary"
+
+#: Names that stand alone after ``SPDX-License-Identifier:``.
+IDENTIFIERS = tuple(dict.fromkeys(name for name, _ in RULES if name != RESERVED)) + (
+    "0BSD", "Artistic-2.0", "BSL-1.0", "CC0-1.0", "CDDL-1.0", "EUPL-1.2", "GPL-2.0", "LGPL-2.1-only", "LGPL-3.0-only",
+    "AGPL-3.0-only", "MPL-1.1", "Zlib")
+SENTENCES |= {"spdx license identifier " + name.lower().replace("-", " "): f"spdx-{name}" for name in IDENTIFIERS}
+RULES += tuple((name, (f"spdx-{name}",)) for name in IDENTIFIERS)
+
 #: The holder's name in a sentence of the BSD licences, which each project fills in.
 _HOLDER = "neither the name of the copyright holder nor"
 
@@ -107,8 +127,9 @@ def _pattern(sentence: str) -> str:
 
 
 #: A known sentence starts a line or follows the end of a sentence, perhaps after a number or letter in brackets.  It ends
-#: at a mark or with a line, perhaps after an address.  Between its words there may be any marks and line breaks.
-_KNOWN = (r"(?im)(?:^|(?<=[.;:!?]\s))[^A-Za-z0-9\n]*+(?:[a-z0-9]{1,3}\)\s*+)?(" + "|".join(map(_pattern, sorted(SENTENCES, key=len, reverse=True)))
+#: at a mark or with a line, perhaps after an address.  Between its words there may be any marks and line breaks.  Few
+#: marks may stand before it, so that long rows of marks are not read again from each of them.
+_KNOWN = (r"(?im)(?:^|(?<=[.;:!?]\s))[^A-Za-z0-9\n]{0,80}+(?:[a-z0-9]{1,3}\)\s*+)?(" + "|".join(map(_pattern, sorted(SENTENCES, key=len, reverse=True)))
           + r")(?:\s+https?://\S*)?(?:[.;:!?](?=\s)|[^A-Za-z0-9\n]*$)")
 
 
@@ -132,7 +153,8 @@ def licenses_of(sentences: Column) -> Column:
             F.replace(state.rest, rule.needed, F.lit("|")).alias("rest"),
             F.array_append(state.names, rule["name"]).alias("names"))).otherwise(state)
 
-    return F.array_distinct(F.reduce(rules, start, apply, lambda state: state.names))
+    names = F.array_distinct(F.reduce(rules, start, apply, lambda state: state.names))
+    return F.transform(F.array(names), lambda n: F.when(F.size(n) > 1, F.array_remove(n, RESERVED)).otherwise(n))[0]
 
 
 def find_licenses(text: Column) -> Column:

@@ -90,21 +90,30 @@ def suspects(candidate: str) -> Iterator[str]:
         stretch = []
 
 
+def uncovered(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Candidate strings without what the ``known`` spans cover, in one walk over both."""
+    known, at, reach = sorted(known), 0, 0
+    for m in _CANDIDATE.finditer(text):
+        start = max(m.start(), reach)
+        while at < len(known) and known[at][0] < m.end():
+            if start < known[at][0]:
+                yield start, known[at][0]
+            reach = max(reach, known[at][1])
+            start, at = max(start, reach), at + 1
+        if start < m.end():
+            yield start, m.end()
+
+
 def find_in_text(text: str) -> list[tuple[str, int, int]]:
     """Secrets as (kind, start, end) in code points, by start and then in the order of KINDS.
 
-    An entropy span is a candidate string that no known form covers and that looks random, as a whole
-    or in a part, apart from its harmless parts.
+    An entropy span is what known forms leave of a candidate string, if it looks random, as a whole or in a
+    part, apart from its harmless parts.
     """
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 8]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= 16]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = sorted((start, end) for _, start, end in spans)
-    for m in _CANDIDATE.finditer(text):
-        if any(start < m.end() and end > m.start() for start, end in known):
-            continue
-        if any(map(looks_random, suspects(m[0]))):
-            spans.append(("entropy", *m.span()))
+    spans += [("entropy", a, b) for a, b in uncovered(text, [s[1:] for s in spans]) if any(map(looks_random, suspects(text[a:b])))]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -158,6 +158,12 @@ def test_alignment_is_in_order_and_equal(one, other):
     assert len(line_dedup.align(one, one)) == len(one)
 
 
+def test_rows_that_share_an_id_keep_their_lines(spark):
+    docs = documents(spark, [PROSE, PROSE + "\nmore", PROSE + "\nothers"]).selectExpr("least(doc_id, 1) as doc_id", "text")
+    assert {r.text for r in line_dedup.remove_repeated_lines(docs.where("doc_id = 1")).collect()} == {PROSE + "\nmore", PROSE + "\nothers"}
+    assert {r.text for r in line_dedup.remove_repeated_lines(docs).collect()} == {PROSE, "more", "others"}
+
+
 def test_whole_table_loses_only_repeated_lines(spark, sample):
     texts = texts_of(spark, sample)
     rows = {r.doc_id: r for r in queries.documents_without_repeated_lines(spark, sample).collect()}
