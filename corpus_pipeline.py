@@ -9,32 +9,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstream.llm import contamination, line_dedup, near_duplicates, packing, quality, queries, tokens
-from ledgerstream.session import new_run_dir
+from ledgerstream.session import bound_batches, new_run_dir
 from ledgerstream.sources.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or stand out in their language and source."""
+    bound_batches(spark)
     return quality.keep_good(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has; documents left without words go."""
+    bound_batches(spark)
     return line_dedup.remove_repeated_lines(docs).where(r"text rlike '\\S'")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group with at least 80 % of five-word shingles in common."""
+    bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the texts."""
+    bound_batches(spark)
     return contamination.remove_passages(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the documents' tokens into sequences, one row per piece with its ids."""
+    bound_batches(spark)
     return packing.pack(docs, tokens.tokenizer_path(queries.VOCABULARY), queries.SEQUENCE_TOKENS)
 
 

@@ -50,6 +50,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send rows to Python workers in batches of 4 MB, as batches counted in rows take much memory with long texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job state: the session's checkpoint folder.
 
