@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -159,3 +159,19 @@ def ledger_account_totals(table: DataFrame) -> DataFrame:
         F.sum("amount").cast("decimal(25,2)").alias("net_amount"),
         F.count_if(F.col("transaction_type") == F.lit("WITHDRAWAL")).alias("withdrawals"),
     )
+
+
+def ledger_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version that each ledger row has had, with the time from which and up to which it was valid.
+
+    Events are ordered by scn, whatever their arrival, and redelivered ones count once.  A delete ends a version
+    and starts none; a row inserted again continues its numbering.
+    """
+    columns = ["id", "op", "scn", "change_ts", "after"]
+    events = snapshot.select(columns).unionByName(changes.select(columns)).where("id is not null").dropDuplicates(["id", "scn"])
+    in_order = Window.partitionBy("id").orderBy("scn")
+    numbered = events.select(
+        "*", F.count_if(F.col("op") != "d").over(in_order).cast("int").alias("version"), F.lead("change_ts").over(in_order).alias("valid_to"),
+        F.lead("op").over(in_order).isNull().alias("is_current"))
+    return numbered.where(F.col("op") != "d").select(
+        "id", "version", *[F.col(f"after.{c}").alias(c) for c in LEDGER_COLUMNS[1:]], F.col("change_ts").alias("valid_from"), "valid_to", "is_current")

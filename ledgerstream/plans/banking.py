@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstream.operators import aml, credit, customer, ews, feeds, fraud, merchants
+from ledgerstream.operators import accounts, aml, credit, customer, ews, feeds, fraud, merchants, terminals
 from ledgerstream.session import new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
 
@@ -205,3 +205,27 @@ def fraud_scores(spark: SparkSession, base: str) -> DataFrame:
     from ledgerstream.operators.risk_model import fraud_risk_model
 
     return fraud_risk_model(_read(spark, base, "card_feed"), _read(spark, base, "account_holders"), MODEL_CUTOFF)
+
+
+# Accounts and loans
+
+def closing_balances(spark: SparkSession, base: str) -> DataFrame:
+    """Every customer's balance at the end of each day of the period."""
+    return accounts.end_of_day_balances(_read(spark, base, "core_feed"), _read(spark, base, "account_holders"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
+
+
+def arrears(spark: SparkSession, base: str) -> DataFrame:
+    """What each loan instalment has received, what is missing, and days past due."""
+    return accounts.loan_arrears(_read(spark, base, "loan_schedule"), _read(spark, base, "core_feed"), RUN_AS_OF)
+
+
+# Terminals
+
+def card_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Reads of shop terminals that saw many different cards within five minutes."""
+    return terminals.card_velocity_merchant(_read(spark, base, "terminal_reads"))
+
+
+def copied_card_terminals(spark: SparkSession, base: str) -> DataFrame:
+    """Terminals that several cards visited in the month before their first disputed charge."""
+    return terminals.compromised_terminals(_read(spark, base, "terminal_reads"), _read(spark, base, "card_feed"))

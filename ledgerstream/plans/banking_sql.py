@@ -347,3 +347,63 @@ paths(source, node, reached_at, hops) AS (
 SELECT source AS source_customer, node AS reached_customer, CAST(min(hops) AS INTEGER) AS min_hops,
        min(reached_at) AS first_reached_at
 FROM paths WHERE node <> source GROUP BY 1, 2"""
+
+CLOSING_BALANCES_SQL = """
+WITH core AS (SELECT DISTINCT * FROM core_feed),
+days AS (SELECT unnest(generate_series(DATE '2025-12-01', DATE '2026-02-28', INTERVAL 1 DAY))::DATE AS day),
+grid AS (SELECT DISTINCT customer_id, opening_balance, day FROM account_holders CROSS JOIN days WHERE opening_balance IS NOT NULL),
+moves AS (
+  SELECT customer_id, booked_at::TIMESTAMP::DATE AS day, sum(amount) FILTER (direction = 'CR') AS credits,
+         sum(amount) FILTER (direction = 'DR') AS debits
+  FROM core WHERE booked_at::TIMESTAMP >= TIMESTAMP '2025-12-01' GROUP BY ALL
+)
+SELECT g.customer_id, g.day,
+  CAST(coalesce((SELECT credits FROM moves m WHERE m.customer_id = g.customer_id AND m.day = g.day), 0) AS DECIMAL(28,2)) AS credits,
+  CAST(coalesce((SELECT debits FROM moves m WHERE m.customer_id = g.customer_id AND m.day = g.day), 0) AS DECIMAL(28,2)) AS debits,
+  CAST(g.opening_balance + coalesce((SELECT sum(coalesce(credits, 0) - coalesce(debits, 0)) FROM moves m
+       WHERE m.customer_id = g.customer_id AND m.day <= g.day), 0) AS DECIMAL(28,2)) AS balance
+FROM grid g"""
+
+ARREARS_SQL = """
+WITH payments AS (
+  SELECT DISTINCT txn_ref, loan_id, booked_at::TIMESTAMP AS booked_at, amount FROM core_feed
+  WHERE txn_code = 'EMI' AND direction = 'DR' AND loan_id IS NOT NULL AND amount > 0 AND booked_at::TIMESTAMP < TIMESTAMP '2026-03-01'
+),
+totals AS (
+  SELECT p.loan_id, p.booked_at, (SELECT sum(q.amount) FROM payments q WHERE q.loan_id = p.loan_id AND q.booked_at <= p.booked_at) AS total
+  FROM payments p
+),
+schedule AS (SELECT DISTINCT * FROM loan_schedule WHERE emi_amount > 0),
+owed AS (
+  SELECT s.*, (SELECT sum(t.emi_amount) FROM schedule t WHERE t.loan_id = s.loan_id
+               AND (t.due_date, t.instalment_no) <= (s.due_date, s.instalment_no)) AS total
+  FROM schedule s WHERE due_date < DATE '2026-03-01'
+),
+filled AS (
+  SELECT o.*, (SELECT min(booked_at) FROM totals t WHERE t.loan_id = o.loan_id AND t.total >= o.total) AS settled_at,
+    greatest(0, least(emi_amount, coalesce((SELECT max(t.total) FROM totals t WHERE t.loan_id = o.loan_id), 0) - total + emi_amount)) AS paid
+  FROM owed o
+)
+SELECT loan_id, instalment_no, customer_id, due_date, CAST(emi_amount AS DECIMAL(18,2)) AS emi_amount, CAST(paid AS DECIMAL(18,2)) AS paid,
+  CAST(emi_amount - paid AS DECIMAL(18,2)) AS arrears, settled_at,
+  greatest(0, coalesce(settled_at::DATE, DATE '2026-03-01') - due_date) AS days_past_due
+FROM filled"""
+
+CARD_BURSTS_SQL = """
+WITH reads AS (SELECT DISTINCT * FROM terminal_reads WHERE merchant_id IS NOT NULL AND terminal_id IS NOT NULL)
+SELECT r.read_id, r.merchant_id, r.terminal_id, r.read_at::TIMESTAMP AS read_at, count(DISTINCT (o.customer_id, o.card_last4)) AS cards
+FROM reads r JOIN reads o ON o.merchant_id = r.merchant_id AND o.terminal_id = r.terminal_id
+  AND o.read_at BETWEEN r.read_at - INTERVAL 300 SECOND AND r.read_at
+GROUP BY ALL HAVING cards >= 5"""
+
+COPIED_CARD_TERMINALS_SQL = """
+WITH frauds AS (SELECT customer_id, card_last4, min(event_ts) AS fraud_at FROM card_feed WHERE is_disputed GROUP BY ALL),
+reads AS (
+  SELECT r.*, (r.customer_id, r.card_last4) AS card,
+    coalesce(read_at BETWEEN fraud_at - INTERVAL 720 HOUR AND fraud_at - INTERVAL 1 HOUR, false) AS suspect
+  FROM terminal_reads r LEFT JOIN frauds USING (customer_id, card_last4) WHERE terminal_id IS NOT NULL
+)
+SELECT merchant_id, terminal_id, count(DISTINCT card) AS cards, count(DISTINCT card) FILTER (suspect) AS hit_cards,
+  hit_cards / cards AS hit_share, (min(read_at) FILTER (suspect))::TIMESTAMP AS first_read_at,
+  (max(read_at) FILTER (suspect))::TIMESTAMP AS last_read_at
+FROM reads GROUP BY merchant_id, terminal_id HAVING hit_cards >= 2"""

@@ -61,3 +61,10 @@ def rebuilt_ledger(spark: SparkSession, base: str) -> DataFrame:
 def account_totals(spark: SparkSession, base: str) -> DataFrame:
     """Rows, net amount and withdrawals per ledger account after all changes."""
     return cdc.ledger_account_totals(current_ledger(spark, base))
+
+
+def history(spark: SparkSession, base: str) -> DataFrame:
+    """Every version of every ledger row with its validity times, written and read back."""
+    path = f"{new_run_dir(spark, 'ledger_history')}/history"
+    cdc.ledger_history(snapshot_events(spark, base), decoded_changes(spark, base)).write.parquet(path)
+    return spark.read.parquet(path)

@@ -96,3 +96,20 @@ SELECT partition, "offset", id, before, after,
     CASE WHEN before.description IS DISTINCT FROM after.description THEN 'description' END], lambda x: x IS NOT NULL))
     AS changed_columns
 FROM changes WHERE op = 'u'"""
+
+HISTORY_SQL = "WITH " + CHANGES_CTE + """,
+events AS (
+  SELECT id, 'r' AS op, 0 AS scn, TIMESTAMP '2026-03-01 00:00:00' AS change_ts,
+         {'id': id, 'account_id': account_id, 'amount': amount, 'transaction_type': transaction_type,
+          'transaction_date': transaction_date::TIMESTAMP, 'description': description} AS after
+  FROM ledger_rows
+  UNION ALL
+  SELECT id, op, scn, change_ts, after FROM changes
+),
+numbered AS (
+  SELECT *, count_if(op <> 'd') OVER w AS version, lead(change_ts) OVER w AS valid_to, lead(op) OVER w IS NULL AS is_current
+  FROM (SELECT DISTINCT ON (id, scn) * FROM events WHERE id IS NOT NULL) WINDOW w AS (PARTITION BY id ORDER BY scn)
+)
+SELECT id, version, after.account_id AS account_id, after.amount AS amount, after.transaction_type AS transaction_type,
+       after.transaction_date AS transaction_date, after.description AS description, change_ts AS valid_from, valid_to, is_current
+FROM numbered WHERE op <> 'd'"""

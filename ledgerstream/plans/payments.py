@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerstream.operators import aggregates, dashboard, payments, windows
-from ledgerstream.session import use_utc
+from ledgerstream.operators import aggregates, dashboard, payments, stored_aggregates, windows
+from ledgerstream.session import new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
 
 # The dashboard's clock and drill-down merchant for the standard runs.
 DASHBOARD_AS_OF = dt.datetime(2026, 3, 4, 12, 30, 0)
+STORED_AS_OF = dt.datetime(2026, 2, 25, 12, 30, 0)
 DRILL_DOWN_MERCHANT = "M00000000"
 
 
@@ -69,8 +72,6 @@ def current_aggregates(spark: SparkSession, base: str) -> DataFrame:
 def merged_aggregates(spark: SparkSession, base: str) -> DataFrame:
     """Merge the whole log's published windows into the stored aggregates once, write
     the merged table to a fresh folder, and return it."""
-    from ledgerstream.session import new_run_dir
-
     path = f"{new_run_dir(spark, 'agg_upsert')}/merchant_agg"
     current_aggregates(spark, base).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
@@ -121,8 +122,6 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     """
     from pyspark.sql import functions as F
 
-    from ledgerstream.session import new_run_dir
-
     log = _log(spark, base)
     run = new_run_dir(spark, "agg_rebuild")
     # the outputs all start from the parsed log: parse it once for this job
@@ -143,8 +142,26 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
 def quarantined_validity(spark: SparkSession, base: str) -> DataFrame:
     """Classify every record, quarantine the rejects with raw value and reason,
     and return the classification."""
-    from ledgerstream.session import new_run_dir
-
     log = _log(spark, base)
     payments.rejected_records(log).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'quarantine')}/rejects")
     return payments.valid_records(log)
+
+
+def aggregates_by_date(spark: SparkSession, base: str) -> DataFrame:
+    """The stored aggregates in one partition per window date, with the log's published windows merged in."""
+    path = f"{new_run_dir(spark, 'merchant_agg')}/table"
+    stored_aggregates.create_table(read_table(spark, base, "merchant_agg"), path)
+    stored_aggregates.merge_totals(spark, path, windows.late_flag(_log(spark, base)), batch=1)
+    return stored_aggregates.read_table(spark, path)
+
+
+def refreshed_dashboard(spark: SparkSession, base: str, as_of: dt.datetime | None = STORED_AS_OF) -> DataFrame:
+    """All dashboard panels from the stored aggregates alone, published as tables and read back as one.
+
+    Without ``as_of`` the current time counts.
+    """
+    use_utc(spark)
+    folder = new_run_dir(spark, "dashboard")
+    stored_aggregates.publish_panels(stored_aggregates.dashboard_panels(read_table(spark, base, "merchant_agg"), as_of), folder)
+    panels = stored_aggregates.published_panels(spark, folder)
+    return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("panel"), "*") for name, rows in panels.items()])

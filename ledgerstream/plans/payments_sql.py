@@ -196,3 +196,29 @@ SELECT CAST(coalesce(sum(total_amount), 0) AS DECIMAL(28,2)) AS total_gmv,
        CAST(coalesce(sum(txn_count), 0) AS BIGINT) AS total_txns,
        CAST(count(DISTINCT merchant_id) AS BIGINT) AS active_merchants
 FROM current_agg WHERE window_start >= TIMESTAMPTZ '2026-03-04 00:00:00+00'"""
+
+AGGREGATES_BY_DATE_SQL = "WITH " + CURRENT_AGGREGATES_CTE + """
+SELECT window_start::TIMESTAMP::DATE AS window_date, window_start::TIMESTAMP AS window_start, window_end::TIMESTAMP AS window_end,
+       partition_id, merchant_id, txn_count, total_amount, is_late
+FROM current_agg"""
+
+DASHBOARD_PANELS_SQL = """
+WITH agg AS (SELECT merchant_id, window_start::TIMESTAMP AS started, txn_count, total_amount, is_late FROM merchant_agg),
+today AS (SELECT * FROM agg WHERE started >= TIMESTAMP '2026-02-25 00:00:00'),
+ranking AS (
+  SELECT merchant_id, coalesce(sum(total_amount), 0) AS gmv, coalesce(sum(txn_count), 0) AS txns,
+         row_number() OVER (ORDER BY coalesce(sum(total_amount), 0) DESC, merchant_id) AS entries
+  FROM today GROUP BY merchant_id QUALIFY entries <= 10
+),
+panels AS (
+  SELECT 'KPIS' AS panel, NULL AS merchant_id, NULL AS slot, sum(total_amount) AS gmv, sum(txn_count) AS txns,
+         count(DISTINCT merchant_id) AS entries FROM today
+  UNION ALL SELECT 'LATE', NULL, NULL, sum(total_amount), sum(txn_count), count(*) FROM today WHERE is_late = 'Y'
+  UNION ALL SELECT 'RANKING', merchant_id, NULL, gmv, txns, entries FROM ranking
+  UNION ALL SELECT 'TREND', NULL, date_trunc('hour', started), sum(total_amount), sum(txn_count), count(*)
+    FROM agg WHERE started >= TIMESTAMP '2026-02-24 12:30:00' GROUP BY date_trunc('hour', started)
+  UNION ALL SELECT 'DAILY', merchant_id, date_trunc('day', started), sum(total_amount), sum(txn_count), count(*)
+    FROM agg WHERE merchant_id IN (SELECT merchant_id FROM ranking) GROUP BY merchant_id, date_trunc('day', started)
+)
+SELECT panel, merchant_id, slot::TIMESTAMP AS slot, CAST(coalesce(gmv, 0) AS DECIMAL(28,2)) AS gmv, CAST(coalesce(txns, 0) AS BIGINT) AS txns,
+       entries FROM panels"""

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "txn_log", "line_log", "ledger_cdc", "ledger_rows", "merchant_agg", "offset_store", "card_feed", "core_feed",
-    "app_feed", "account_holders", "loan_schedule", "offer_rules",
+    "app_feed", "account_holders", "loan_schedule", "offer_rules", "terminal_reads",
 ]
 
 
