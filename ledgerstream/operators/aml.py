@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerstream.functions.components import connected_components
 from ledgerstream.functions.timebuckets import BUCKET_COL, bucketed, owners
 from ledgerstream.operators.feeds import postings
+from ledgerstream.session import checkpointed
 
 MICROS = 1_000_000
 HOUR_US = 3_600 * MICROS
@@ -150,9 +151,11 @@ def funds_trace(core_feed: DataFrame, mules: DataFrame, max_hops: int = 3) -> Da
     earliest arrival is kept, because any chain continuing from a later
     arrival can also continue from the earliest one.
     """
-    transfers = postings(
+    # every hop joins the transfers: write them once; who paid whom and when is all that counts
+    transfers = checkpointed(
         core_feed.filter((F.col("txn_code") == F.lit("TRANSFER_OUT")) & F.col("counterparty_id").isNotNull())
-    ).select(F.col("customer_id").alias("from_c"), F.col("counterparty_id").alias("to_c"), "booked_at")
+        .select(F.col("customer_id").alias("from_c"), F.col("counterparty_id").alias("to_c"), "booked_at").distinct()
+    )
     starts = mules.groupBy(F.col("customer_id").alias("source")).agg(
         F.min("week_start").cast("timestamp").alias("start_at")
     )

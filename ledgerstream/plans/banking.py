@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstream.operators import accounts, aml, credit, customer, ews, feeds, fraud, merchants, terminals
-from ledgerstream.session import new_run_dir, use_utc
+from ledgerstream.operators import accounts, aml, cases, credit, customer, ews, feeds, fraud, merchants, terminals
+from ledgerstream.session import checkpointed, new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
 
 # Standard parameters of the scheduled runs.
@@ -111,11 +111,11 @@ def mule_accounts(spark: SparkSession, base: str) -> DataFrame:
     return aml.aml_mule_accounts(_read(spark, base, "core_feed"))
 
 
-def aml_alerts(spark: SparkSession, base: str) -> DataFrame:
-    """Alerts from the three rules, appended to an alert table keyed by ``alert_id``."""
+def aml_alerts(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """Alerts from the three rules, appended to the alert table at ``table`` (or a new one) unless it has them."""
     core = _read(spark, base, "core_feed")
     alerts = aml.aml_alerts(aml.aml_structuring(core), aml.aml_rapid_movement(core), aml.aml_mule_accounts(core))
-    path = f"{new_run_dir(spark, 'aml_alerts')}/alerts"
+    path = table or f"{new_run_dir(spark, 'aml_alerts')}/alerts"
     from ledgerstream.streaming.store import append_new
 
     append_new(alerts, path, ["alert_id"])
@@ -133,6 +133,23 @@ def traced_funds(spark: SparkSession, base: str) -> DataFrame:
     return aml.funds_trace(core, aml.aml_mule_accounts(core))
 
 
+def traced_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """The earliest path from each flagged mule account to everyone its money reached, with the amount."""
+    core = _read(spark, base, "core_feed")
+    return cases.funds_trace_amounts(core, aml.aml_mule_accounts(core))
+
+
+def case_files(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
+    """One case per alerted customer, filed in the case table at ``table`` (or a new one) and read back."""
+    core = _read(spark, base, "core_feed")
+    mules = checkpointed(aml.aml_mule_accounts(core))
+    alerts = aml.aml_alerts(aml.aml_structuring(core), aml.aml_rapid_movement(core), mules)
+    path = table or f"{new_run_dir(spark, 'case_files')}/cases"
+    cases.file_cases(cases.str_case_files(alerts, cases.alert_evidence(core, mules), aml.transfer_rings(core), aml.funds_trace(core, mules),
+                                          _read(spark, base, "account_holders")), path)
+    return cases.filed_cases(spark, path)
+
+
 # Credit and customers
 
 def scores(spark: SparkSession, base: str) -> DataFrame:

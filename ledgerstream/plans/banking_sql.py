@@ -407,3 +407,53 @@ SELECT merchant_id, terminal_id, count(DISTINCT card) AS cards, count(DISTINCT c
   hit_cards / cards AS hit_share, (min(read_at) FILTER (suspect))::TIMESTAMP AS first_read_at,
   (max(read_at) FILTER (suspect))::TIMESTAMP AS last_read_at
 FROM reads GROUP BY merchant_id, terminal_id HAVING hit_cards >= 2"""
+
+TRACED_AMOUNTS_SQL = """
+WITH RECURSIVE mules AS (""" + MULE_ACCOUNTS_SQL + """
+),
+starts AS (SELECT customer_id, min(week_start)::TIMESTAMP AS start_at FROM mules GROUP BY 1),
+t AS (
+  SELECT DISTINCT txn_ref, customer_id, counterparty_id, booked_at::TIMESTAMP AS booked_at, amount FROM core_feed
+  WHERE txn_code = 'TRANSFER_OUT' AND counterparty_id IS NOT NULL
+),
+paths(source, node, reached_at, amount, path) AS (
+  SELECT s.customer_id, t.counterparty_id, t.booked_at, t.amount, [t.txn_ref]
+  FROM t JOIN starts s ON t.customer_id = s.customer_id AND t.booked_at >= s.start_at
+  UNION ALL
+  SELECT p.source, t.counterparty_id, t.booked_at, least(p.amount, t.amount), list_append(p.path, t.txn_ref)
+  FROM paths p JOIN t ON t.customer_id = p.node AND t.booked_at > p.reached_at WHERE len(p.path) < 3
+)
+SELECT source AS source_customer, node AS reached_customer, reached_at, CAST(len(path) AS INTEGER) AS hops, amount, path
+FROM paths WHERE node <> source
+QUALIFY row_number() OVER (PARTITION BY source, node ORDER BY reached_at, len(path), path) = 1"""
+
+CASE_FILES_SQL = """
+WITH core AS (SELECT DISTINCT * FROM core_feed),
+structuring AS (""" + STRUCTURING_SQL + """),
+rapid AS (""" + RAPID_MOVEMENT_SQL + """),
+mules AS (""" + MULE_ACCOUNTS_SQL + """),
+rings AS (""" + RINGS_SQL + """),
+traced AS (""" + TRACED_FUNDS_SQL + """),
+alerts AS (
+  SELECT customer_id, 'STRUCTURING' AS rule, booked_at AS alert_ts FROM structuring
+  UNION ALL SELECT customer_id, 'RAPID_MOVEMENT', booked_at FROM rapid
+  UNION ALL SELECT customer_id, 'MULE_ACCOUNT', week_start::TIMESTAMP FROM mules
+),
+proofs AS (
+  SELECT c.customer_id, c.txn_ref FROM core c JOIN structuring s ON s.customer_id = c.customer_id
+    AND c.booked_at::TIMESTAMP BETWEEN s.booked_at - INTERVAL 72 HOUR AND s.booked_at
+  WHERE c.txn_code = 'CASH_DEPOSIT' AND c.direction = 'CR' AND c.amount < 10000
+  UNION SELECT customer_id, txn_ref FROM rapid
+  UNION SELECT c.customer_id, c.txn_ref FROM core c JOIN rapid r ON r.customer_id = c.customer_id
+    AND c.booked_at::TIMESTAMP > r.booked_at AND c.booked_at::TIMESTAMP <= r.booked_at + INTERVAL 24 HOUR
+  WHERE c.txn_code IN ('TRANSFER_OUT', 'CASH_WITHDRAWAL')
+  UNION SELECT c.customer_id, c.txn_ref FROM core c JOIN mules m ON m.customer_id = c.customer_id
+    AND m.week_start = date_trunc('week', c.booked_at::TIMESTAMP)
+  WHERE c.txn_code IN ('TRANSFER_IN', 'TRANSFER_OUT', 'CASH_WITHDRAWAL')
+)
+SELECT a.customer_id, any_value(h.display_name) AS display_name, list_sort(list(DISTINCT a.rule)) AS rules, count(*) AS alerts,
+  min(a.alert_ts) AS first_alert_ts, max(a.alert_ts) AS last_alert_ts, any_value(r.ring_id) AS ring_id, any_value(r.ring_size) AS ring_size,
+  (SELECT count(*) FROM traced t WHERE t.source_customer = a.customer_id) AS reached_customers,
+  (SELECT list_sort(list(p.txn_ref)) FROM proofs p WHERE p.customer_id = a.customer_id) AS evidence
+FROM alerts a LEFT JOIN (SELECT DISTINCT customer_id, display_name FROM account_holders) h USING (customer_id) LEFT JOIN rings r USING (customer_id)
+GROUP BY a.customer_id"""

@@ -8,9 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstream.operators import aggregates, dashboard, payments, stored_aggregates, windows
-from ledgerstream.session import new_run_dir, use_utc
+from ledgerstream.operators import aggregates, dashboard, payments, stored_aggregates, warehouse, windows
+from ledgerstream.session import checkpointed, new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
+from ledgerstream.sources.topics import offset_upsert
+from ledgerstream.streaming.store import BatchStore
 
 # The dashboard's clock and drill-down merchant for the standard runs.
 DASHBOARD_AS_OF = dt.datetime(2026, 3, 4, 12, 30, 0)
@@ -59,8 +61,13 @@ def late_flagged_windows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, base: str) -> DataFrame:
-    """Audit rows (time, partition, raw payload) for every late payment event."""
-    return windows.late_event_audit(_log(spark, base))
+    """Audit rows (time, partition, raw payload) for every late payment event, committed together with the window totals."""
+    store = BatchStore(spark, new_run_dir(spark, "late_events"))
+    parsed = checkpointed(payments.parsed_records(_log(spark, base)))
+    store.write(0, "merchant_agg", aggregates.aggregate_rows(windows.late_flag(None, parsed=parsed)))
+    store.write(0, "late_events", windows.late_event_audit(None, parsed=parsed))
+    store.commit(0)
+    return store.read("late_events").drop("batch_id")
 
 
 def current_aggregates(spark: SparkSession, base: str) -> DataFrame:
@@ -120,12 +127,10 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     partition's log end, the late-events audit and the quarantined rejects.
     Returns the new aggregate table.
     """
-    from pyspark.sql import functions as F
-
     log = _log(spark, base)
     run = new_run_dir(spark, "agg_rebuild")
-    # the outputs all start from the parsed log: parse it once for this job
-    parsed = payments.parsed_records(log).persist()
+    # the outputs all start from the parsed log: parse and write it once
+    parsed = checkpointed(payments.parsed_records(log))
     aggregates.aggregate_rows(windows.late_flag(None, parsed=parsed)).write.mode("overwrite").parquet(
         f"{run}/merchant_agg"
     )
@@ -135,15 +140,17 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     ).parquet(f"{run}/offset_store")
     windows.late_event_audit(None, parsed=parsed).write.mode("overwrite").parquet(f"{run}/late_events")
     payments.keep_rejected(parsed).write.mode("overwrite").parquet(f"{run}/rejects")
-    parsed.unpersist()
     return spark.read.parquet(f"{run}/merchant_agg").select(*aggregates.AGG_COLUMNS)
 
 
 def quarantined_validity(spark: SparkSession, base: str) -> DataFrame:
-    """Classify every record, quarantine the rejects with raw value and reason,
-    and return the classification."""
+    """Classify every record, quarantine the rejects with raw value and reason, store the next offsets, which
+    rejects advance too, and return the classification."""
+    run = new_run_dir(spark, "quarantine")
     log = _log(spark, base)
-    payments.rejected_records(log).write.mode("overwrite").parquet(f"{new_run_dir(spark, 'quarantine')}/rejects")
+    payments.rejected_records(log).write.mode("overwrite").parquet(f"{run}/rejects")
+    read = log.where(F.col("topic") == payments.PAYMENT_TOPIC)
+    offset_upsert(read_table(spark, base, "offset_store"), read, dt.datetime.now(dt.timezone.utc)).write.parquet(f"{run}/offset_store")
     return payments.valid_records(log)
 
 
@@ -165,3 +172,10 @@ def refreshed_dashboard(spark: SparkSession, base: str, as_of: dt.datetime | Non
     stored_aggregates.publish_panels(stored_aggregates.dashboard_panels(read_table(spark, base, "merchant_agg"), as_of), folder)
     panels = stored_aggregates.published_panels(spark, folder)
     return reduce(DataFrame.unionByName, [rows.select(F.lit(name).alias("panel"), "*") for name, rows in panels.items()])
+
+
+def warehouse_payments(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Load the payment log into the warehouse at ``folder`` (or a new one) and return its payments."""
+    folder = folder or new_run_dir(spark, "payments_warehouse")
+    warehouse.load_payments(_log(spark, base), folder)
+    return warehouse.loaded_payments(spark, folder)

@@ -222,3 +222,14 @@ panels AS (
 )
 SELECT panel, merchant_id, slot::TIMESTAMP AS slot, CAST(coalesce(gmv, 0) AS DECIMAL(28,2)) AS gmv, CAST(coalesce(txns, 0) AS BIGINT) AS txns,
        entries FROM panels"""
+
+WAREHOUSE_PAYMENTS_SQL = "WITH " + PAYMENT_RECORDS_CTE + """,
+identified AS (
+  SELECT d.*, l.timestamp AS sent_at, CASE WHEN d.txn_id IS NULL THEN concat(d.partition_id, ':', d."offset") ELSE hex(l.value) END AS payment
+  FROM decoded d JOIN txn_log l ON l.topic = 'payments.txns' AND l.partition = d.partition_id AND l."offset" = d."offset"
+)
+SELECT partition_id, "offset", txn_id, upper(trim(merchant_id, ' ')) AS merchant_id, account_id, amount,
+       upper(trim(currency, ' ')) AS currency, event_time::TIMESTAMP AS event_time, CAST(event_time::TIMESTAMP AS DATE) AS business_date,
+       count(*) OVER (PARTITION BY txn_id IS NULL, payment) AS copies
+FROM identified
+QUALIFY row_number() OVER (PARTITION BY txn_id IS NULL, payment ORDER BY sent_at, partition_id, "offset") = 1"""

@@ -19,7 +19,7 @@ from ledgerstream.sources.topics import LOG_SCHEMA, RECORD_COLUMNS
 from ledgerstream.streaming import feeds as feed_jobs
 from ledgerstream.streaming import ledger as ledger_job
 from ledgerstream.streaming import payments as payment_job
-from ledgerstream.streaming import rules
+from ledgerstream.streaming import polls, rules
 from ledgerstream.streaming.store import BatchStore
 
 MICROS = 1_000_000
@@ -46,6 +46,15 @@ def topic_stream(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out")
 
 
+def log_polls(spark: SparkSession, base: str) -> DataFrame:
+    """The payment log from the stored offsets on, worked off in polls of 500 records per partition."""
+    run = new_run_dir(spark, "log_polls")
+    use_utc(spark)
+    log = spark.readStream.schema(LOG_SCHEMA).parquet(stream_path(table_path(base, "txn_log")))
+    polls.start(log, run, read_table(spark, base, "offset_store"), available_now=True).awaitTermination()
+    return polls.finished_polls(spark, run)
+
+
 def merchant_aggregates(spark: SparkSession, base: str) -> DataFrame:
     """The continuous aggregation from the stored offsets, merged into the stored table."""
     run = new_run_dir(spark, "streaming_merchant_agg")

@@ -64,3 +64,14 @@ FROM t"""
 FORMATTED_LINES_SQL = """
 SELECT partition, "offset", coalesce(decode(key), '') || ':' || coalesce(decode(value), '') AS line
 FROM line_log"""
+
+POLLS_SQL = """
+WITH starts AS (SELECT partition_id, max("offset") AS start FROM offset_store WHERE topic = 'payments.txns' GROUP BY 1),
+numbered AS (
+  SELECT l.partition AS partition_id, l."offset", row_number() OVER (PARTITION BY l.partition ORDER BY l."offset") - 1 AS position
+  FROM txn_log l LEFT JOIN starts s ON s.partition_id = l.partition
+  WHERE l.topic = 'payments.txns' AND l."offset" >= coalesce(s.start, 0)
+)
+SELECT partition_id, position // 500 AS poll, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") + 1 AS next_offset
+FROM numbered GROUP BY 1, 2"""

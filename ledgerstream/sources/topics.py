@@ -12,11 +12,13 @@ import datetime as dt
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerstream.functions.timeutil import ts_lit
+from ledgerstream.session import checkpointed
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp"]
 
@@ -69,6 +71,7 @@ def topic_stream(
     max_records_per_trigger: int | None = None,
     starting_offsets: dict[int, int] | None = None,
     max_files_per_trigger: int | None = None,
+    start_record: str | None = None,
 ) -> DataFrame:
     """An unbounded stream of every partition of a topic, record columns unchanged.
 
@@ -79,6 +82,8 @@ def topic_stream(
     query's checkpoint, so a restarted query resumes after the last committed
     batch.  A log folder streams its files in arrival order; there 'latest'
     keeps the records appended (by their log timestamp) at or after the start.
+    ``start_record`` names a folder, beside the checkpoint, that remembers this
+    first start, so that a restarted query misses nothing appended meanwhile.
     """
     if isinstance(source, KafkaTopic):
         reader = spark.readStream.format("kafka").options(**source.reader_options())
@@ -98,10 +103,30 @@ def topic_stream(
     records = reader.parquet(source.path).select(*RECORD_COLUMNS)
     if start == "latest":
         started = dt.datetime.now(dt.timezone.utc)
+        if start_record:
+            started = _first_start(spark, start_record, started)
         records = records.filter(F.col("timestamp") >= ts_lit(started))
     return records
 
 
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
+def _first_start(spark: SparkSession, path: str, now: dt.datetime) -> dt.datetime:
+    """The start time stored at ``path``; the first call stores ``now``."""
+    if _stored(spark, path) is None:
+        spark.range(1).select(ts_lit(now).alias("started")).coalesce(1).write.parquet(path)
+    text = spark.read.parquet(path).agg(F.min("started").cast("string")).first()[0]
+    return dt.datetime.fromisoformat(text)
+
+
 def topic_drain(log: DataFrame, topic: str, partitions: list[int] | None = None) -> DataFrame:
     """Records of ``topic`` that are in the log now, optionally only some partitions."""
     out = log.filter(F.col("topic") == F.lit(topic))
@@ -214,26 +239,36 @@ def latest_by_key(log: DataFrame) -> DataFrame:
 def publish(records: DataFrame, sink: LogFolder | KafkaTopic, topic: str, partitions: int | None = None) -> None:
     """Append ``value`` rows (and ``key`` when present) to a topic without a key.
 
-    For a log folder the sink assigns records to ``partitions`` log
-    partitions round-robin and numbers them 0.. without gaps in one narrow
-    stage: ``monotonically_increasing_id`` holds the row's position within its
-    Spark partition in its lower 33 bits.
+    For a log folder, every task deals its records out to the ``partitions`` log
+    partitions (by default as many as there are tasks) in turn.  Offsets go on
+    from those in the folder and have no gaps: a task's records follow those of
+    the tasks before it, whose counts are known once the records are written.
+    One publisher may append to a folder at a time.
     """
     key = F.col("key") if "key" in records.columns else F.lit(None).cast("binary")
+    spark = records.sparkSession
     rows = records.select(key.alias("key"), F.col("value").cast("binary").alias("value"))
     if isinstance(sink, KafkaTopic):
         (rows.write.format("kafka").options(**{k: v for k, v in sink.reader_options().items() if k != "subscribe"})
          .option("topic", topic).save())
         return
-    if partitions:
-        rows = rows.repartition(int(partitions))
-    part = F.spark_partition_id()
-    numbered = rows.select(
-        "key", "value", F.lit(topic).alias("topic"), part.alias("partition"),
-        (F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)).alias("offset"),
+    task = F.spark_partition_id()
+    place = F.monotonically_increasing_id() - F.shiftleft(task.cast("bigint"), 33)  # within the task
+    placed = checkpointed(rows.withColumn("_task", task).withColumn("_place", place))
+    count = int(partitions) if partitions else max(placed.rdd.getNumPartitions(), 1)
+    dealt = placed.withColumn("partition", F.pmod(F.col("_task") + F.col("_place"), F.lit(count)).cast("int"))
+    earlier = Window.partitionBy("partition").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("partition", "_task").agg(F.count("*").alias("_rows")).select(
+        "partition", "_task", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    existing = _stored(spark, sink.path)
+    if existing is not None:
+        ends = existing.where(F.col("topic") == topic).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
+        starts = starts.join(ends, "partition", "left").withColumn("_start", F.col("_start") + F.coalesce("_end", F.lit(0)))
+    dealt.join(starts.select("partition", "_task", "_start"), ["partition", "_task"]).select(
+        "key", "value", F.lit(topic).alias("topic"), "partition",
+        (F.col("_start") + F.floor(F.col("_place") / count)).alias("offset"),
         F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
-    )
-    numbered.write.mode("append").parquet(sink.path)
+    ).write.mode("append").parquet(sink.path)
 
 
 def text_file_ingest(
