@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerstream.operators import accounts, aml, cases, credit, customer, ews, feeds, fraud, merchants, terminals
+from ledgerstream.operators import accounts, aml, cases, credit, customer, ews, features, feeds, fraud, merchants, recommendations, terminals
 from ledgerstream.session import checkpointed, new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
 
@@ -82,6 +82,11 @@ def gmv_forecast(spark: SparkSession, base: str) -> DataFrame:
     return merchants.merchant_gmv_forecast(_read(spark, base, "card_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
 
 
+def recommended_merchants(spark: SparkSession, base: str) -> DataFrame:
+    """Five merchants new to each customer, from where customers of the same shops also buy."""
+    return recommendations.merchant_recommendations(_read(spark, base, "card_feed"))
+
+
 # Fraud
 
 def velocity_alerts(spark: SparkSession, base: str) -> DataFrame:
@@ -246,3 +251,14 @@ def card_bursts(spark: SparkSession, base: str) -> DataFrame:
 def copied_card_terminals(spark: SparkSession, base: str) -> DataFrame:
     """Terminals that several cards visited in the month before their first disputed charge."""
     return terminals.compromised_terminals(_read(spark, base, "terminal_reads"), _read(spark, base, "card_feed"))
+
+
+# Features
+
+def daily_features(spark: SparkSession, base: str) -> DataFrame:
+    """What was known of every account holder at each day's end, written by day and read back."""
+    rows = features.customer_features(_read(spark, base, "account_holders"), _read(spark, base, "card_feed"), _read(spark, base, "core_feed"),
+                                      _read(spark, base, "app_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
+    path = f"{new_run_dir(spark, 'customer_features')}/features"
+    rows.repartition("day").write.partitionBy("day").parquet(path)
+    return spark.read.parquet(path).select(rows.columns)

@@ -457,3 +457,39 @@ SELECT a.customer_id, any_value(h.display_name) AS display_name, list_sort(list(
   (SELECT list_sort(list(p.txn_ref)) FROM proofs p WHERE p.customer_id = a.customer_id) AS evidence
 FROM alerts a LEFT JOIN (SELECT DISTINCT customer_id, display_name FROM account_holders) h USING (customer_id) LEFT JOIN rings r USING (customer_id)
 GROUP BY a.customer_id"""
+
+DAILY_FEATURES_SQL = "WITH " + FEEDS_CTE + """,
+days AS (SELECT unnest(generate_series(DATE '2025-12-01', DATE '2026-02-28', INTERVAL 1 DAY))::DATE AS day),
+records AS (
+  SELECT customer_id, event_ts::TIMESTAMP::DATE AS happened, received_at::TIMESTAMP::DATE AS arrived, terminal_type AS kind, merchant_id, amount
+  FROM card WHERE response_code = '00'
+  UNION ALL SELECT customer_id, booked_at::TIMESTAMP::DATE, posted_at::TIMESTAMP::DATE, direction, NULL, amount FROM core
+  UNION ALL SELECT customer_id, booked_at::TIMESTAMP::DATE, posted_at::TIMESTAMP::DATE, 'ATM', NULL, amount FROM core WHERE txn_code = 'CASH_WITHDRAWAL'
+  UNION ALL SELECT customer_id, event_ts::TIMESTAMP::DATE, received_at::TIMESTAMP::DATE, 'OPEN', NULL, 0 FROM app WHERE upper(trim(action, ' ')) = 'APP_OPEN'
+)
+SELECT h.customer_id, d.day, count(*) FILTER (kind IN ('POS', 'ECOM')) AS card_txns,
+  CAST(coalesce(sum(amount) FILTER (kind IN ('POS', 'ECOM')), 0) AS DECIMAL(28,2)) AS card_spend,
+  count(DISTINCT merchant_id) FILTER (kind IN ('POS', 'ECOM')) AS merchants,
+  CAST(coalesce(sum(amount) FILTER (kind = 'ATM'), 0) AS DECIMAL(28,2)) AS cash_out,
+  CAST(coalesce(sum(amount) FILTER (kind = 'CR'), 0) AS DECIMAL(28,2)) AS inflow,
+  CAST(coalesce(sum(amount) FILTER (kind = 'DR'), 0) AS DECIMAL(28,2)) AS outflow,
+  count(*) FILTER (kind = 'OPEN') AS app_opens
+FROM (SELECT DISTINCT customer_id FROM account_holders) h CROSS JOIN days d
+LEFT JOIN records r ON r.customer_id = h.customer_id AND r.happened BETWEEN d.day - 29 AND d.day AND r.arrived <= d.day
+GROUP BY 1, 2"""
+
+RECOMMENDED_MERCHANTS_SQL = "WITH " + FEEDS_CTE + """,
+visits AS (SELECT DISTINCT customer_id, merchant_id FROM sales),
+sizes AS (SELECT merchant_id, count(*) AS n FROM visits GROUP BY 1),
+alike AS (
+  SELECT a.merchant_id AS a, b.merchant_id AS b, CAST(round(count(*) / sqrt(any_value(x.n) * any_value(y.n)), 6) AS DECIMAL(18,6)) AS similarity
+  FROM visits a JOIN visits b ON a.customer_id = b.customer_id AND a.merchant_id <> b.merchant_id
+  JOIN sizes x ON x.merchant_id = a.merchant_id JOIN sizes y ON y.merchant_id = b.merchant_id GROUP BY 1, 2
+),
+neighbours AS (SELECT * FROM alike WHERE similarity > 0 QUALIFY row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) <= 20),
+scored AS (
+  SELECT v.customer_id, n.b AS merchant_id, CAST(sum(n.similarity) AS DECIMAL(18,6)) AS score FROM visits v JOIN neighbours n ON n.a = v.merchant_id
+  WHERE NOT EXISTS (SELECT 1 FROM visits k WHERE k.customer_id = v.customer_id AND k.merchant_id = n.b) GROUP BY 1, 2
+)
+SELECT customer_id, merchant_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, merchant_id) AS INTEGER) AS rank, score
+FROM scored QUALIFY rank <= 5"""

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstream.operators import aggregates, dashboard, payments, stored_aggregates, warehouse, windows
+from ledgerstream.operators import aggregates, dashboard, payments, reconciliation, stored_aggregates, warehouse, windows
 from ledgerstream.session import checkpointed, new_run_dir, use_utc
 from ledgerstream.sources.tables import read_table
 from ledgerstream.sources.topics import offset_upsert
@@ -179,3 +179,8 @@ def warehouse_payments(spark: SparkSession, base: str, folder: str | None = None
     folder = folder or new_run_dir(spark, "payments_warehouse")
     warehouse.load_payments(_log(spark, base), folder)
     return warehouse.loaded_payments(spark, folder)
+
+
+def audited_aggregates(spark: SparkSession, base: str) -> DataFrame:
+    """Stored window totals that differ from the consumed part of the payment log."""
+    return reconciliation.agg_audit(read_table(spark, base, "merchant_agg"), _log(spark, base), read_table(spark, base, "offset_store"))

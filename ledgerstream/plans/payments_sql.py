@@ -233,3 +233,24 @@ SELECT partition_id, "offset", txn_id, upper(trim(merchant_id, ' ')) AS merchant
        count(*) OVER (PARTITION BY txn_id IS NULL, payment) AS copies
 FROM identified
 QUALIFY row_number() OVER (PARTITION BY txn_id IS NULL, payment ORDER BY sent_at, partition_id, "offset") = 1"""
+
+AUDITED_AGGREGATES_SQL = "WITH " + PAYMENT_RECORDS_CTE + """,
+ends AS (SELECT partition_id, max("offset") AS upto FROM offset_store WHERE topic = 'payments.txns' GROUP BY 1),
+consumed AS (SELECT d.*, d.event_time::TIMESTAMP AS paid_at FROM decoded d JOIN ends e USING (partition_id) WHERE d."offset" < e.upto),
+in_log AS (
+  SELECT time_bucket(INTERVAL 15 SECOND, paid_at, TIMESTAMP '1970-01-01') AS window_start, partition_id, merchant_id, count(*) AS n, sum(amount) AS total
+  FROM consumed GROUP BY ALL
+),
+in_table AS (SELECT DISTINCT window_start::TIMESTAMP AS window_start, partition_id, merchant_id, txn_count, total_amount FROM merchant_agg),
+bounds AS (
+  SELECT partition_id, max(paid_at) - INTERVAL 30 SECOND AS closed_by,
+    (SELECT min(timestamp)::TIMESTAMP FROM txn_log WHERE topic = 'payments.txns' AND partition = c.partition_id) AS kept_from
+  FROM consumed c GROUP BY partition_id
+),
+compared AS (
+  SELECT window_start, partition_id, merchant_id, coalesce(txn_count, 0) AS stored_count, coalesce(n, 0) AS log_count,
+    CAST(coalesce(total_amount, 0) AS DECIMAL(28,2)) AS stored_amount, CAST(coalesce(total, 0) AS DECIMAL(28,2)) AS log_amount
+  FROM in_table FULL JOIN in_log USING (window_start, partition_id, merchant_id)
+)
+SELECT c.* FROM compared c JOIN bounds b USING (partition_id)
+WHERE window_start >= kept_from AND window_start + INTERVAL 15 SECOND <= closed_by AND (stored_count <> log_count OR stored_amount <> log_amount)"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerstream.operators.payments import PAYMENT_TOPIC, txn_decode, txn_encode
 from ledgerstream.session import new_run_dir, use_utc
-from ledgerstream.sources import lines, topics
+from ledgerstream.sources import archive, lines, topics
 from ledgerstream.sources.tables import read_table
 
 OFFSETS_AS_OF = dt.datetime(2026, 3, 5, 0, 0, 0)
@@ -76,3 +76,11 @@ def formatted_lines(spark: SparkSession, base: str) -> DataFrame:
     formatted = lines.keyed_line_format(_read(spark, base, "line_log"))
     lines.write_lines(formatted, f"{new_run_dir(spark, 'keyed_line_format')}/lines")
     return formatted
+
+
+def archived(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
+    """Archive the payment, text and ledger logs at ``path`` (or a new folder) and return the archive's manifest."""
+    path = path or f"{new_run_dir(spark, 'log_archive')}/records"
+    for name in ("txn_log", "line_log", "ledger_cdc"):
+        archive.archive_log(_read(spark, base, name), name, path)
+    return archive.manifest(spark, path)

@@ -75,3 +75,14 @@ numbered AS (
 SELECT partition_id, position // 500 AS poll, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
        max("offset") + 1 AS next_offset
 FROM numbered GROUP BY 1, 2"""
+
+ARCHIVE_MANIFEST_SQL = """
+WITH records AS (
+  SELECT 'txn_log' AS log, topic, partition, "offset", timestamp FROM txn_log
+  UNION ALL SELECT 'line_log', topic, partition, "offset", timestamp FROM line_log
+  UNION ALL SELECT 'ledger_cdc', topic, partition, "offset", timestamp FROM ledger_cdc
+),
+spaced AS (SELECT *, "offset" - lag("offset") OVER (PARTITION BY log, topic, partition ORDER BY "offset") - 1 AS skipped FROM records)
+SELECT log, topic, partition AS partition_id, timestamp::TIMESTAMP::DATE AS day, count(*) AS records, min("offset") AS first_offset,
+       max("offset") AS last_offset, sum(coalesce(skipped, 0))::BIGINT AS missing_offsets
+FROM spaced GROUP BY ALL"""
