@@ -61,17 +61,22 @@ def atm_withdrawals(card_feed: DataFrame, approved_only: bool) -> DataFrame:
 
 def channel_union(card_feed: DataFrame, core_feed: DataFrame, app_feed: DataFrame) -> DataFrame:
     """One channel-tagged event stream; each (source, event_id) once."""
-    card = cards(card_feed).select(
+    return channel_rows(cards(card_feed), postings(core_feed), app_events(app_feed))
+
+
+def channel_rows(card_feed: DataFrame, core_feed: DataFrame, app_feed: DataFrame) -> DataFrame:
+    """The rows of the three feeds, batch or stream, with common columns."""
+    card = card_feed.select(
         F.lit("CARD").alias("source"), F.col("auth_id").alias("event_id"), "customer_id", "event_ts",
         F.col("terminal_type").alias("kind"), F.lit("DR").alias("direction"), "amount", "merchant_id",
         F.col("terminal_country").alias("country"),
     )
-    core = postings(core_feed).select(
+    core = core_feed.select(
         F.lit("CORE").alias("source"), F.col("txn_ref").alias("event_id"), "customer_id",
         F.col("booked_at").alias("event_ts"), F.col("txn_code").alias("kind"), "direction", "amount",
         F.lit(None).cast("string").alias("merchant_id"), F.col("branch_country").alias("country"),
     )
-    app = app_events(app_feed).select(
+    app = app_feed.select(
         F.lit("APP").alias("source"), F.col("session_event_id").alias("event_id"), "customer_id", "event_ts",
         action_code("action").alias("kind"),
         F.when(F.col("amount").isNotNull(), F.lit("DR")).alias("direction"), "amount", "merchant_id",

@@ -69,7 +69,10 @@ def authorization_features(card_feed: DataFrame, holders: DataFrame) -> DataFram
 
 def fraud_risk_model(card_feed: DataFrame, holders: DataFrame, cutoff: dt.datetime,
                      reg: float = 0.01, iterations: int = 30) -> DataFrame:
-    """Train on labelled rows before ``cutoff`` and score every row at or after it."""
+    """Train on labelled rows before ``cutoff`` and score every row at or after it.
+
+    Raises ValueError where the labels hold disputed or undisputed rows only.
+    """
     # training passes over the labelled rows once per iteration and scoring reads
     # the rest: compute the window features once, into the checkpoint folder
     from ledgerstream.session import work_dir
@@ -81,20 +84,19 @@ def fraud_risk_model(card_feed: DataFrame, holders: DataFrame, cutoff: dt.dateti
     )
     counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     total, positives = int(counts.n), int(counts.pos or 0)
-    if positives == 0 or positives == total:
-        scored = features.withColumn("fraud_score", F.lit(0.0))
-    else:
-        # balance the classes: each class carries half the total weight
-        w_pos, w_neg = total / (2.0 * positives), total / (2.0 * (total - positives))
-        weighted = train.withColumn("weight", F.when(F.col("label") == 1.0, w_pos).otherwise(w_neg))
-        pipeline = Pipeline(stages=[
-            VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
-            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-            LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                               regParam=reg, elasticNetParam=0.0, maxIter=iterations, tol=1e-6),
-        ])
-        model = pipeline.fit(weighted)
-        scored = model.transform(features).withColumn("fraud_score", vector_to_array("probability")[1])
+    if positives in (0, total):
+        raise ValueError(f"{positives} of the {total} labelled rows before {cutoff} are disputed: a score needs both kinds")
+    # balance the classes: each class carries half the total weight
+    w_pos, w_neg = total / (2.0 * positives), total / (2.0 * (total - positives))
+    weighted = train.withColumn("weight", F.when(F.col("label") == 1.0, w_pos).otherwise(w_neg))
+    pipeline = Pipeline(stages=[
+        VectorAssembler(inputCols=FEATURES, outputCol="raw_features"),
+        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+        LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                           regParam=reg, elasticNetParam=0.0, maxIter=iterations, tol=1e-6),
+    ])
+    model = pipeline.fit(weighted)
+    scored = model.transform(features).withColumn("fraud_score", vector_to_array("probability")[1])
     return scored.filter(F.col("event_ts") >= ts_lit(cutoff)).select(
         "auth_id", "customer_id", "event_ts", F.col("fraud_score").cast("double")
     )

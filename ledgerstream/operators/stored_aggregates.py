@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +85,7 @@ def publish_panels(panels: dict[str, DataFrame], folder: str) -> None:
     named.coalesce(1).write.mode("append").parquet(f"{folder}/published")
 
 
-def published_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def published_panels(spark: SparkSession, folder: str, names: Iterable[str] = PANELS) -> dict[str, DataFrame]:
     """The panels of the version published last, whatever is being written meanwhile; none before the first."""
     try:
         last = spark.read.parquet(f"{folder}/published").agg(F.max_by("version", "published_at")).first()[0]
@@ -92,4 +93,4 @@ def published_panels(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
         return {}
-    return {name: spark.read.parquet(f"{folder}/versions/{last}/{name}") for name in PANELS}
+    return {name: spark.read.parquet(f"{folder}/versions/{last}/{name}") for name in names}

@@ -76,7 +76,7 @@ def live_kpis(spark: SparkSession, base: str) -> DataFrame:
     store = BatchStore(spark, f"{run}/store")
     if store.committed() is None:
         payment_job.refresh_dashboard(store, stored, DASHBOARD_AS_OF)
-    return spark.read.parquet(f"{run}/store/dashboard/kpis")
+    return payment_job.dashboard_table(store, "kpis")
 
 
 def ledger_sync(spark: SparkSession, base: str) -> DataFrame:

@@ -16,30 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerstream.operators.feeds import APPROVED, SALE_TERMINALS, action_code
+from ledgerstream.operators.feeds import APPROVED, SALE_TERMINALS, channel_rows
 from ledgerstream.streaming.store import BatchStore
 
-UNIFIED_COLUMNS = ["source", "event_id", "customer_id", "event_ts", "kind", "direction", "amount", "merchant_id", "country"]
-
 
 def unified_stream(card: DataFrame, core: DataFrame, app: DataFrame) -> DataFrame:
     """Map the three feed streams onto one schema and drop redeliveries across batches."""
-    card_rows = card.select(
-        F.lit("CARD").alias("source"), F.col("auth_id").alias("event_id"), "customer_id", "event_ts",
-        F.col("terminal_type").alias("kind"), F.lit("DR").alias("direction"), "amount", "merchant_id",
-        F.col("terminal_country").alias("country"),
-    )
-    core_rows = core.select(
-        F.lit("CORE").alias("source"), F.col("txn_ref").alias("event_id"), "customer_id",
-        F.col("booked_at").alias("event_ts"), F.col("txn_code").alias("kind"), "direction", "amount",
-        F.lit(None).cast("string").alias("merchant_id"), F.col("branch_country").alias("country"),
-    )
-    app_rows = app.select(
-        F.lit("APP").alias("source"), F.col("session_event_id").alias("event_id"), "customer_id", "event_ts",
-        action_code("action").alias("kind"), F.when(F.col("amount").isNotNull(), F.lit("DR")).alias("direction"),
-        "amount", "merchant_id", F.lit(None).cast("string").alias("country"),
-    )
-    return card_rows.unionByName(core_rows).unionByName(app_rows).dropDuplicates(["source", "event_id"])
+    return channel_rows(card, core, app).dropDuplicates(["source", "event_id"])
 
 
 def start_unified(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,

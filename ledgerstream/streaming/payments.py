@@ -28,7 +28,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstream.functions.timeutil import seconds
 from ledgerstream.operators import dashboard
 from ledgerstream.operators.aggregates import agg_upsert
-from ledgerstream.operators.payments import PAYMENT_TOPIC, keep_valid, parsed_records, rejected_records
+from ledgerstream.operators.payments import PAYMENT_TOPIC, keep_rejected, keep_valid, parsed_records
+from ledgerstream.operators.stored_aggregates import publish_panels, published_panels
 from ledgerstream.operators.windows import LATENESS_SECONDS, WINDOW_SECONDS, assign_window
 from ledgerstream.sources.topics import topic_resume
 from ledgerstream.streaming.store import BatchStore
@@ -80,7 +81,7 @@ def process_batch(
         "partition_id", "offset", "event_time", F.col("value").cast("string").alias("payload"),
         F.current_timestamp().alias("inserted_at"),
     ))
-    store.write(batch_id, "rejects", rejected_records(records, topic))
+    store.write(batch_id, "rejects", keep_rejected(parsed))
     store.commit(batch_id)
     parsed.unpersist()
     if compact_every and (batch_id + 1) % compact_every == 0:
@@ -127,7 +128,7 @@ def offsets_table(store: BatchStore, stored: DataFrame, as_of=None) -> DataFrame
 
 
 def refresh_dashboard(store: BatchStore, stored: DataFrame, as_of: dt.datetime | None) -> None:
-    """Overwrite the KPI, late-badge, hourly-trend and top-10 result tables."""
+    """Publish a new version of the KPI, late-badge, hourly-trend and top-10 tables; readers switch to it as a whole."""
     now = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     current = aggregate_table(store, stored).persist()
     results = {
@@ -136,11 +137,15 @@ def refresh_dashboard(store: BatchStore, stored: DataFrame, as_of: dt.datetime |
         "hourly_trend": dashboard.gmv_hourly_trend(current, now),
         "top_merchants": dashboard.top_merchants_today(current, now),
     }
-    for name, df in results.items():
-        df.write.mode("overwrite").parquet(f"{store.root}/dashboard/{name}")
+    publish_panels(results, f"{store.root}/dashboard")
     current.unpersist()
 
 
+def dashboard_table(store: BatchStore, name: str) -> DataFrame:
+    """One dashboard table (kpis, late_badge, hourly_trend or top_merchants) as published last."""
+    return published_panels(store.spark, f"{store.root}/dashboard", [name])[name]
+
+
 def start(
     spark: SparkSession,
     stream: DataFrame,
@@ -155,7 +160,7 @@ def start(
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the continuous aggregation; with ``dashboard_tables`` the dashboard
-    result tables are rewritten after every commit (``every`` sets the cadence)."""
+    tables are published anew after every commit (``every`` sets the cadence)."""
     store = BatchStore(spark, root)
     store.bind(checkpoint)
 
