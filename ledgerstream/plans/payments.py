@@ -60,9 +60,9 @@ def late_flagged_windows(spark: SparkSession, base: str) -> DataFrame:
     return windows.late_flag(_log(spark, base))
 
 
-def late_events(spark: SparkSession, base: str) -> DataFrame:
+def late_events(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Audit rows (time, partition, raw payload) for every late payment event, committed together with the window totals."""
-    store = BatchStore(spark, new_run_dir(spark, "late_events"))
+    store = BatchStore(spark, folder or new_run_dir(spark, "late_events"))
     parsed = checkpointed(payments.parsed_records(_log(spark, base)))
     store.write(0, "merchant_agg", aggregates.aggregate_rows(windows.late_flag(None, parsed=parsed)))
     store.write(0, "late_events", windows.late_event_audit(None, parsed=parsed))
@@ -143,10 +143,10 @@ def rebuilt_aggregates(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{run}/merchant_agg").select(*aggregates.AGG_COLUMNS)
 
 
-def quarantined_validity(spark: SparkSession, base: str) -> DataFrame:
+def quarantined_validity(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
     """Classify every record, quarantine the rejects with raw value and reason, store the next offsets, which
     rejects advance too, and return the classification."""
-    run = new_run_dir(spark, "quarantine")
+    run = folder or new_run_dir(spark, "quarantine")
     log = _log(spark, base)
     payments.rejected_records(log).write.mode("overwrite").parquet(f"{run}/rejects")
     read = log.where(F.col("topic") == payments.PAYMENT_TOPIC)
