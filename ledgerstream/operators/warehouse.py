@@ -64,9 +64,10 @@ def load_payments(log: DataFrame, folder: str) -> None:
     known = _stored(spark, f"{folder}/records")
     fresh = records if known is None else records.join(
         known.where(F.col("business_date").isin(dates)).select("business_date", *place), ["business_date", *place], "left_anti")
-    fresh.select(records.columns).write.mode("append").partitionBy("business_date").parquet(f"{folder}/records")
+    # rebalanced, a day has few files, and a busy day is still written by several tasks
+    fresh.select(records.columns).hint("rebalance", "business_date").write.mode("append").partitionBy("business_date").parquet(f"{folder}/records")
     loaded = _stored(spark, f"{folder}/records").where(F.col("business_date").isin(dates))
-    (payments_once(loaded).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (payments_once(loaded).hint("rebalance", "business_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("business_date").parquet(f"{folder}/payments"))
     rejects, quarantined = keep_rejected(parsed), _stored(spark, f"{folder}/rejects")
     if quarantined is not None:

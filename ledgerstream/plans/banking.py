@@ -260,5 +260,5 @@ def daily_features(spark: SparkSession, base: str) -> DataFrame:
     rows = features.customer_features(_read(spark, base, "account_holders"), _read(spark, base, "card_feed"), _read(spark, base, "core_feed"),
                                       _read(spark, base, "app_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
     path = f"{new_run_dir(spark, 'customer_features')}/features"
-    rows.repartition("day").write.partitionBy("day").parquet(path)
+    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(rows.columns)

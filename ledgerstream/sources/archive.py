@@ -27,7 +27,7 @@ def archive_log(log: DataFrame, name: str, path: str) -> None:
     else:
         days = [row.day for row in rows.select("day").distinct().collect()]  # one value per day
         rows = rows.join(stored.where(F.col("day").isin(days)).select("day", *RECORD_KEY), ["day", *RECORD_KEY], "left_anti").select(rows.columns)
-    rows.write.mode("append").partitionBy("log", "day").parquet(path)
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("log", "day").parquet(path)
 
 
 def archived_log(spark: SparkSession, path: str, name: str) -> DataFrame:
