@@ -23,14 +23,16 @@ from ledgerstream.streaming import polls, rules
 from ledgerstream.streaming.store import BatchStore
 
 MICROS = 1_000_000
-FILES_PER_TRIGGER = 1
+# A batch takes files up to this size in all, at least one.  Each batch has fixed costs, and a feed may come in many
+# small files, so a backlog is cut by its size and not by its number of files.
+BATCH_BYTES = 1 << 30
 
 
 def _stream(spark: SparkSession, base: str, name: str, schema=None) -> DataFrame:
     use_utc(spark)
     schema = schema or read_table(spark, base, name).schema
     return (
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_TRIGGER)
+        spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(stream_path(table_path(base, name)))
     )
 
