@@ -55,6 +55,18 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams that start from now on in RocksDB, on the executors' disks and in bounded memory.
+
+    Spark's default keeps every key in the executors' memory.  A stream that goes on from an older checkpoint
+    stays with the store it began with.
+    """
+    store = "spark.sql.streaming.stateStore"
+    spark.conf.set(f"{store}.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    spark.conf.set(f"{store}.rocksdb.boundedMemoryUsage", "true")
+    spark.conf.set(f"{store}.rocksdb.trackTotalNumberOfRows", "false")  # counting costs a look-up per write
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job state: the session's checkpoint folder.
 

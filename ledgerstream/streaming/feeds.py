@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstream.operators.feeds import APPROVED, SALE_TERMINALS, channel_rows
+from ledgerstream.session import keep_state_on_disk
 from ledgerstream.streaming.store import BatchStore
 
 
@@ -27,6 +28,7 @@ def unified_stream(card: DataFrame, core: DataFrame, app: DataFrame) -> DataFram
 
 def start_unified(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = False,
                   every: str = "10 seconds") -> StreamingQuery:
+    keep_state_on_disk(stream.sparkSession)
     writer = stream.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
     return writer.outputMode("append").start()
@@ -44,6 +46,7 @@ def hourly_sales_stream(card: DataFrame) -> DataFrame:
 
 def start_hourly_sales(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
                        available_now: bool = False, every: str = "10 seconds") -> StreamingQuery:
+    keep_state_on_disk(spark)
     store = BatchStore(spark, root)
     store.bind(checkpoint)
 
