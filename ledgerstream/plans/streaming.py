@@ -26,13 +26,16 @@ MICROS = 1_000_000
 # A batch takes files up to this size in all, at least one.  Each batch has fixed costs, and a feed may come in many
 # small files, so a backlog is cut by its size and not by its number of files.
 BATCH_BYTES = 1 << 30
+# A rule also reads and rescores the stored history around a batch's rows, so a backlog in many batches is scored many
+# times.  Its batches may be so many times as large.
+RULE_BATCHES = 16
 
 
-def _stream(spark: SparkSession, base: str, name: str, schema=None) -> DataFrame:
+def _stream(spark: SparkSession, base: str, name: str, schema=None, batches: int = 1) -> DataFrame:
     use_utc(spark)
     schema = schema or read_table(spark, base, name).schema
     return (
-        spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
+        spark.readStream.schema(schema).option("maxBytesPerTrigger", batches * BATCH_BYTES)
         .parquet(stream_path(table_path(base, name)))
     )
 
@@ -114,7 +117,7 @@ def hourly_sales(spark: SparkSession, base: str) -> DataFrame:
 def _run_rule(spark: SparkSession, base: str, feed: str, name: str, rule: rules.IncrementalRule,
               empty_schema: str) -> DataFrame:
     run = new_run_dir(spark, name)
-    rules.start(spark, rule, _stream(spark, base, feed), f"{run}/store", f"{run}/checkpoint",
+    rules.start(spark, rule, _stream(spark, base, feed, batches=RULE_BATCHES), f"{run}/store", f"{run}/checkpoint",
                 available_now=True).awaitTermination()
     result = rules.current_results(BatchStore(spark, f"{run}/store"), rule)
     return result if result is not None else spark.createDataFrame([], empty_schema)
