@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstream.operators import accounts, aml, cases, credit, customer, ews, features, feeds, fraud, merchants, recommendations, terminals
-from ledgerstream.session import checkpointed, new_run_dir, use_utc
+from ledgerstream.session import checkpointed, new_run_dir, small_tasks, use_utc
 from ledgerstream.sources.tables import read_table
 
 # Standard parameters of the scheduled runs.
@@ -260,5 +260,6 @@ def daily_features(spark: SparkSession, base: str) -> DataFrame:
     rows = features.customer_features(_read(spark, base, "account_holders"), _read(spark, base, "card_feed"), _read(spark, base, "core_feed"),
                                       _read(spark, base, "app_feed"), SERIES_FIRST_DAY, SERIES_LAST_DAY)
     path = f"{new_run_dir(spark, 'customer_features')}/features"
-    rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    with small_tasks(spark):  # each record becomes two wide rows, summed in memory
+        rows.hint("rebalance", "day").write.partitionBy("day").parquet(path)
     return spark.read.parquet(path).select(rows.columns)

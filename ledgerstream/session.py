@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +57,31 @@ def bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
 
 
+def _megabytes(size: str) -> float:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024.0 ** (" kmgtp".index(unit or " ") - 2)
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, megabytes: int = 16) -> Iterator[None]:
+    """Let a task read at most about ``megabytes`` of shuffled data in the jobs that run inside.
+
+    For jobs whose rows take many times their shuffled size in memory.  A session that asks for
+    smaller tasks or more shuffle partitions keeps its settings.
+    """
+    size, number = "spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = {key: spark.conf.get(key, None) for key in (size, number)}
+    if _megabytes(before[size] or "64m") > megabytes:
+        spark.conf.set(size, f"{megabytes}m")
+    # tasks are merged from these partitions, never cut; above 200, Spark sorts what it shuffles in memory
+    spark.conf.set(number, str(max(200, int(before[number] or spark.conf.get("spark.sql.shuffle.partitions")))))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
+
+
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Keep the state of streams that start from now on in RocksDB, on the executors' disks and in bounded memory.
 
